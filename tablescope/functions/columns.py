@@ -73,3 +73,8 @@ def missing(df: DataFrame, name: str, nan_is_missing: bool = True) -> Column:
 def round_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole, rounded half away from zero to 2 places; 0 when whole is 0."""
     return F.coalesce(F.round(F.try_divide(part * F.lit(100.0), whole), 2), F.lit(0.0))
+
+
+def strip_space(c: Column) -> Column:
+    """Remove leading and trailing white space of any kind (tabs and newlines too)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
