@@ -103,13 +103,18 @@ def scale_features(df: DataFrame, feature_cols: list[str], keep: list[str] | Non
                    out_col: str = "scaled_features") -> DataFrame:
     """Divide each feature by its sample standard deviation over ``df``; no centring.
 
-    A zero deviation gives 0.0 for that feature.  The deviations are one
-    aggregate row joined back by broadcast (one row, fixed size).
+    A zero deviation gives 0.0 for that feature.  The deviations are computed
+    first (one aggregate, one row) and applied as constants, so later passes over
+    the scaled rows, such as k-means iterations, do not recompute them.
     """
-    stds = F.broadcast(feature_stddevs(df, feature_cols))
-    scaled = [F.when(F.col(f"s{i}") == 0, F.lit(0.0)).otherwise(col(c).cast("double") / F.col(f"s{i}"))
-              for i, c in enumerate(feature_cols)]
-    return df.crossJoin(stds).select(*[col(c) for c in (keep or [])], F.array(*scaled).alias(out_col))
+    row = feature_stddevs(df, feature_cols).collect()[0]
+    scaled = []
+    for i, c in enumerate(feature_cols):
+        s = row[f"s{i}"]
+        x = col(c).cast("double")
+        scaled.append(F.lit(None).cast("double") if s is None else
+                      F.lit(0.0) if s == 0 else x / F.lit(float(s)))
+    return df.select(*[col(c) for c in (keep or [])], F.array(*scaled).alias(out_col))
 
 
 def baskets_from_string(df: DataFrame, column: str = "transactions", keep: list[str] | None = None,

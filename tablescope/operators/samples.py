@@ -36,7 +36,7 @@ def first_arrivals(df: DataFrame, key: str = "sample_id", arrival: str = "ingest
 
 def late_samples(df: DataFrame, max_delay_seconds: int = DAY_SECONDS) -> DataFrame:
     """First arrivals that came more than ``max_delay_seconds`` after their measurement."""
-    first = first_arrivals(df).select("sample_id", "file_id", "timestamp", "ingested_at")
+    first = first_arrivals(df.select("sample_id", "file_id", "timestamp", "ingested_at"))
     delay = seconds_between(F.col("ingested_at"), F.col("timestamp"))
     return (first.where(F.col("timestamp").isNotNull())
                  .withColumn("delay_seconds", delay)

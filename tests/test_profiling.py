@@ -47,7 +47,9 @@ def test_column_roles_and_time_columns(spark, sf):
     assert firsts["file_blobs"] == "modification_time"
 
 
-def test_approx_quartiles_are_column_values_within_rank_error(spark, sf):
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_approx_quartiles_are_column_values_within_rank_error(spark, request, which):
+    sf = request.getfixturevalue(which)
     got = {r.column_name: r for r in plans.numeric_quartiles(spark, sf).collect()}
     exact = {r.column_name: r for r in plans.numeric_quartiles_exact(spark, sf).collect()}
     assert set(got) == set(plans.SAMPLES_NUMERIC)
@@ -60,8 +62,9 @@ def test_approx_quartiles_are_column_values_within_rank_error(spark, sf):
             target = math.ceil(p * n)
             lo, hi = max(1, target - int(0.0001 * n) - 1), min(n, target + int(0.0001 * n) + 1)
             assert q in vals[lo - 1:hi] or (math.isnan(q) and any(math.isnan(x) for x in vals[lo - 1:hi]))
-        assert r.q1 <= r.median <= r.q3
-        assert exact[name].q1 <= exact[name].median <= exact[name].q3
+        assert not (r.q1 > r.median or r.median > r.q3)
+        e = exact[name]
+        assert not (e.q1 > e.median or e.median > e.q3)
 
 
 def test_exact_quantiles_small_brackets_and_edge_cases(spark):
