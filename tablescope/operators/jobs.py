@@ -168,3 +168,12 @@ def algorithm_usage(jobs: DataFrame) -> DataFrame:
                  .where(F.col("algorithm") != "").dropDuplicates(["job_id", "algorithm"]))
     return asked.groupBy("algorithm").agg(F.count(F.lit(1)).alias("jobs")).withColumn(
         "known", F.col("algorithm").isin(*KNOWN_ANALYSES))
+
+
+def queue_latency(jobs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per job that started running: when it first ran and how long it waited after submission."""
+    running = (updates.where(F.lower(strip_space(F.col("status"))) == "running")
+                      .groupBy("job_id").agg(F.min("updated_at").alias("started_at")))
+    return (jobs.select("job_id", "submitted_at").join(running, "job_id")
+                .select("job_id", "submitted_at", "started_at",
+                        seconds_between(F.col("started_at"), F.col("submitted_at")).alias("queue_seconds")))

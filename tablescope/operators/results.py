@@ -43,3 +43,12 @@ def failed_analyses(results: DataFrame) -> DataFrame:
     return per_run.groupBy("analysis").agg(
         F.count(F.lit(1)).alias("runs"), F.sum("failed").cast("bigint").alias("failed_runs")
     ).withColumn("failure_rate", F.col("failed_runs") / F.col("runs"))
+
+
+def analysis_runtime(results: DataFrame) -> DataFrame:
+    """Per analysis, from current results: runs timed, and total, mean and longest run time."""
+    timed = current_results(results).where((F.col("metric") == "execution_time") & F.col("value").isNotNull()
+                                           & ~F.isnan("value"))
+    return timed.groupBy("analysis").agg(
+        F.count_distinct("run_id").alias("runs"), F.sum("value").alias("total_seconds"),
+        F.avg("value").alias("mean_seconds"), F.max("value").alias("max_seconds"))

@@ -78,6 +78,16 @@ def job_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobops.job_status_daily(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
 
 
+def job_queue_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each job waited between submission and its first running status."""
+    return jobops.queue_latency(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
+
+
+def analysis_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run time per analysis over the current stored results."""
+    return resops.analysis_runtime(read_table(spark, data_dir, "run_results"))
+
+
 def algorithm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobops.algorithm_usage(read_table(spark, data_dir, "jobs"))
 
@@ -266,3 +276,18 @@ SELECT run_id, section, analysis, item, metric, value, text, error,
        strftime(written_at, '%Y-%m-%dT%H:%M:%S.%f') AS written_at
 FROM ({CURRENT_RESULTS_SQL})
 """
+
+JOB_QUEUE_LATENCY_SQL = f"""
+SELECT j.job_id, j.submitted_at, r.started_at,
+       (epoch_us(r.started_at) - epoch_us(j.submitted_at)) / 1e6 AS queue_seconds
+FROM jobs j JOIN (SELECT job_id, min(updated_at) AS started_at FROM job_updates
+                  WHERE lower({_STRIP}) = 'running' GROUP BY job_id) r ON j.job_id = r.job_id
+"""
+
+ANALYSIS_RUNTIME_SQL = f"""
+SELECT analysis, count(DISTINCT run_id) AS runs, sum(value) AS total_seconds, avg(value) AS mean_seconds,
+       max(value) AS max_seconds
+FROM ({CURRENT_RESULTS_SQL})
+WHERE metric = 'execution_time' AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY analysis
+"""

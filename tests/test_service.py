@@ -28,6 +28,8 @@ CASES = [
     (plans.results_summary, plans.RESULTS_SUMMARY_SQL),
     (plans.failed_analyses, plans.FAILED_ANALYSES_SQL),
     (plans.export_results_json, plans.EXPORT_JSON_SQL),
+    (plans.job_queue_latency, plans.JOB_QUEUE_LATENCY_SQL),
+    (plans.analysis_runtime, plans.ANALYSIS_RUNTIME_SQL),
 ]
 
 
