@@ -3,9 +3,9 @@
 The current update of a job is the maximum of a struct ordered by (updated_at,
 status rank, progress, has message), so picking it is an ordinary mergeable
 aggregate per job rather than a sort.  The persistent job-state table keeps, per
-job, that current update and the digests of the update rows already applied, so
-merging the same updates again, or updates that arrive late and out of order,
-gives the same state.
+job, that current update and a count of distinct updates, plus a log of the
+digests of update rows already applied, so merging the same updates again, or
+updates that arrive late and out of order, gives the same state.
 """
 
 from __future__ import annotations
@@ -54,28 +54,30 @@ def _candidate() -> Column:
 
 
 def state_from_updates(norm: DataFrame) -> DataFrame:
-    """``job_id, current, update_keys`` from normalized updates (one row per job)."""
+    """``job_id, current, num_updates`` from normalized distinct updates (one row per job).
+
+    Both are mergeable aggregates (a maximum and a count), so a job with a huge
+    share of the log is combined inside every task like any other.
+    """
     return norm.groupBy("job_id").agg(F.max(_candidate()).alias("current"),
-                                      F.array_sort(F.collect_set("update_key")).alias("update_keys"))
+                                      F.count(F.lit(1)).alias("num_updates"))
 
 
 def merge_states(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert: the later current update wins, and applied update digests accumulate."""
+    """Upsert: the later current update wins and counts of new distinct updates add up."""
     if prior is None:
         return batch
     p, b = prior.alias("p"), batch.alias("b")
     joined = p.join(b, F.col("p.job_id") == F.col("b.job_id"), "full_outer")
-    empty = F.array().cast("array<string>")
     return joined.select(
         F.coalesce("p.job_id", "b.job_id").alias("job_id"),
         F.greatest(F.col("p.current"), F.col("b.current")).alias("current"),
-        F.array_sort(F.array_union(F.coalesce("p.update_keys", empty),
-                                   F.coalesce("b.update_keys", empty))).alias("update_keys"))
+        (F.coalesce("p.num_updates", F.lit(0)) + F.coalesce("b.num_updates", F.lit(0))).alias("num_updates"))
 
 
 def job_state(jobs: DataFrame, state: DataFrame) -> DataFrame:
     """One row per job from its merged state; jobs with no update are 'submitted'."""
-    s = state.select("job_id", "current", "update_keys")
+    s = state.select("job_id", "current", "num_updates")
     joined = jobs.select("job_id", "file_id", "job_type", "submitted_at").join(s, "job_id", "left")
     status = F.coalesce(F.col("current.status"), F.lit("submitted"))
     rank = F.coalesce(F.col("current.rank"), F.lit(0))
@@ -85,7 +87,7 @@ def job_state(jobs: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce(F.col("current.updated_at"), F.col("submitted_at")).alias("last_update"),
         F.col("current.message").alias("message"),
         (rank == 3).alias("terminal"),
-        F.coalesce(F.size("update_keys"), F.lit(0)).cast("bigint").alias("num_updates"))
+        F.coalesce(F.col("num_updates"), F.lit(0)).cast("bigint").alias("num_updates"))
 
 
 def current_job_state(jobs: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,39 +96,51 @@ def current_job_state(jobs: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class JobStateTable:
-    """A job-state table keyed by job_id, stored as a sequence of commits.
-
-    Each merge writes the whole merged state as a new ``commit=<n>`` partition and
-    readers take the latest commit, so a merge that stops half-way leaves the last
-    complete state in place, and no file is ever rewritten in place.
+    """A job-state table keyed by job_id, kept as a sequence of commits.
+
+    ``<path>/state/commit=<n>`` holds the whole merged state after merge ``n`` and
+    readers take the latest; ``<path>/applied/commit=<n>`` holds the digests of
+    the update rows merge ``n`` applied, so an update seen before is never counted
+    again.  A merge that stops half-way leaves the last complete state in place;
+    retrying the same commit ignores its own partial output and rewrites only its
+    own folders.
     """
 
     def __init__(self, spark, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def latest_commit(self) -> int | None:
+    def _read(self, part: str) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(self.path).agg(F.max("commit").alias("c")).collect()[0]
+            return self.spark.read.parquet(f"{self.path}/{part}")
         except AnalysisException:
             return None
-        return row["c"]
+
+    def latest_commit(self) -> int | None:
+        state = self._read("state")
+        return None if state is None else state.agg(F.max("commit")).collect()[0][0]
 
     def state(self) -> DataFrame | None:
         commit = self.latest_commit()
         if commit is None:
             return None
-        return self.spark.read.parquet(self.path).where(F.col("commit") == commit).drop("commit")
+        return self._read("state").where(F.col("commit") == commit).drop("commit")
 
     def merge(self, jobs: DataFrame, updates: DataFrame, commit: int | None = None) -> int:
         """Apply a batch of updates; returns the commit written (or found, for a replay)."""
         latest = self.latest_commit()
         if commit is not None and latest is not None and commit <= latest:
             return latest  # this batch was applied before a restart
-        batch = state_from_updates(normalized_updates(updates, jobs))
-        merged = merge_states(self.state(), batch)
         target = commit if commit is not None else (0 if latest is None else latest + 1)
-        merged.withColumn("commit", F.lit(target)).write.mode("append").partitionBy("commit").parquet(self.path)
+        norm = normalized_updates(updates, jobs)
+        applied = self._read("applied")
+        if applied is not None:
+            seen = applied.where(F.col("commit") < target).select("update_key")
+            norm = norm.join(seen, "update_key", "left_anti")
+        # ``norm`` is evaluated twice; both times it sees only commits before this one.
+        norm.select("update_key").write.mode("overwrite").parquet(f"{self.path}/applied/commit={target}")
+        merged = merge_states(self.state(), state_from_updates(norm))
+        merged.write.mode("overwrite").parquet(f"{self.path}/state/commit={target}")
         return target
 
     def read(self, jobs: DataFrame) -> DataFrame:
@@ -137,7 +151,7 @@ class JobStateTable:
 
 
 _STATE_SCHEMA = ("job_id string, current struct<updated_at: timestamp_ntz, rank: int, progress: int, "
-                 "has_message: boolean, status: string, message: string>, update_keys array<string>")
+                 "has_message: boolean, status: string, message: string>, num_updates bigint")
 
 
 def job_durations(jobs: DataFrame, updates: DataFrame) -> DataFrame:

@@ -108,3 +108,15 @@ def test_current_results_keep_repeats_of_latest_write(spark):
                                "run_id string, section string, analysis string, item string, metric string, "
                                "value double, text string, error string, written_at timestamp")
     assert [r.value for r in resops.current_results(df).collect()] == [2.0, 2.0]
+
+
+def test_job_state_retry_after_partial_merge(spark, sf, scratch):
+    jobs = spark.read.parquet(f"{sf}/jobs.parquet")
+    updates = spark.read.parquet(f"{sf}/job_updates.parquet")
+    table = jobops.JobStateTable(spark, f"{scratch}/state")
+    table.merge(jobs, updates.limit(40), commit=0)
+    # A merge of commit 1 that wrote its applied log and stopped before its state.
+    norm = jobops.normalized_updates(updates, jobs)
+    norm.select("update_key").write.parquet(f"{scratch}/state/applied/commit=1")
+    table.merge(jobs, updates, commit=1)
+    assert sorted(table.read(jobs).collect()) == sorted(jobops.current_job_state(jobs, updates).collect())
