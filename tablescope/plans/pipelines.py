@@ -155,6 +155,49 @@ def run_analyses_on(df: DataFrame, algorithms: str, run_id: str | None = None, l
     return functools.reduce(DataFrame.unionByName, parts).select(*LONG_COLUMNS)
 
 
+JOB_TYPES = ("stats", "ml", "both")
+
+
+def descriptive_sections(df: DataFrame, run_id: str) -> DataFrame:
+    """The statistics job in long form: basic_stats, numerical_stats and missing_data rows."""
+    section = "descriptive_stats"
+    shape = prof.basic_stats(df).select("rows", "columns")
+    parts = [to_long(shape, run_id, section, "basic_stats", ["rows", "columns"])]
+    summary = prof.numeric_summary(df)
+    parts.append(to_long(summary, run_id, section, "numerical_stats", ["count", "min", "max", "mean", "stddev"],
+                         F.col("column_name")))
+    quart = prof.numeric_quartiles(df)
+    parts.append(to_long(quart, run_id, section, "numerical_stats", ["q1", "median", "q3"], F.col("column_name")))
+    missing = prof.missing_by_column(df)
+    parts.append(to_long(missing, run_id, section, "missing_data", ["missing_count", "missing_percentage"],
+                         F.col("column_name")))
+    overall = prof.missing_overall(df)
+    parts.append(to_long(overall, run_id, section, "missing_data",
+                         ["total_cells", "missing_cells", "overall_missing_percentage"]))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def run_job(df: DataFrame, job_type: str = "both", algorithms: str = ",".join(ANALYSES),
+            run_id: str | None = None, **columns) -> DataFrame:
+    """A service job: ``stats`` profiles, ``ml`` runs the requested analyses, ``both`` does both.
+
+    Returns the long result form with a ``written_at`` time, ready for the results
+    store and the run summary.
+    """
+    if job_type not in JOB_TYPES:
+        raise ValueError(f"job type must be one of {JOB_TYPES}, not {job_type!r}")
+    spark = df.sparkSession
+    run_id = run_id or uuid.uuid4().hex
+    parts = []
+    if job_type in ("stats", "both"):
+        parts += _timed(spark, run_id, "descriptive_stats", "descriptive_stats",
+                        lambda: descriptive_sections(df, run_id))
+    if job_type in ("ml", "both"):
+        parts.append(run_analyses_on(df, algorithms, run_id, **columns))
+    out = functools.reduce(DataFrame.unionByName, parts).select(*LONG_COLUMNS)
+    return out.withColumn("written_at", F.current_timestamp().cast("timestamp_ntz"))
+
+
 def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job on the samples table with all five analyses requested."""
     samples = read_table(spark, data_dir, "samples")

@@ -64,3 +64,18 @@ def test_auto_analyze_runs_and_skips_small_tables(spark, sf):
     assert any(r.analysis == "ridge_regression" and r.metric == "skipped" for r in rows)
     assert not any(r.analysis == "frequent_itemsets" and r.metric == "execution_time" for r in rows)
     assert any(r.metric == "rows_per_second" for r in rows)
+
+
+def test_run_job_feeds_the_run_summary(spark, sf):
+    from tablescope.operators import results
+    samples = spark.read.parquet(f"{sf}/samples.parquet")
+    out = pipelines.run_job(samples, "both", "time_series_aggregation,bogus", run_id="r1")
+    summary = results.results_summary(out).collect()[0]
+    assert summary.rows == samples.count() and summary.columns == 9
+    assert list(summary.analyses_run) == ["time_series_aggregation"] and summary.analyses_failed == 0
+    assert summary.processing_time > 0
+    stats_only = pipelines.run_job(samples, "stats", run_id="r2")
+    assert {r.section for r in stats_only.select("section").distinct().collect()} == {"descriptive_stats"}
+    import pytest
+    with pytest.raises(ValueError):
+        pipelines.run_job(samples, "all")
