@@ -9,14 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library is written for: adaptive execution (partition
-# coalescing and skew-join splitting at runtime), UTC wall-clock dates, and Arrow
-# for the few Python steps.
+# coalescing and skew-join splitting at runtime), UTC wall-clock dates, Arrow
+# batches bounded in bytes (stored files travel to Python whole), and the RocksDB
+# state store, which keeps large streaming state (one row per sample id) off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }

@@ -10,12 +10,17 @@ sent to Python; what follows the parse (counts, distinct values) is Spark again.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.keys import admitted, extension, file_name, upload_file_id
 from tablescope.sources import fileparse
 
+# Ship the per-file parsers with each task, so executors need only the standard
+# library and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(fileparse)
+
 # Reader used for each extension; every other extension, and none, reads as text.
 READERS = {"csv": "csv", "txt": "delimited", "json": "json", "parquet": "parquet", "pdf": "pdf"}
 

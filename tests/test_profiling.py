@@ -123,3 +123,12 @@ def test_odd_types_and_names_are_profiled(spark):
     assert {k for k, v in p.items() if v.role == "NUMERIC"} == {"big", "small", "unit price"}
     assert p["m"].unique_values == 1 and p["a.b"].unique_values == 1
     assert p["unit price"]["min"] == 3.5
+
+
+def test_approximate_counts_are_close(spark, sf):
+    df = spark.read.parquet(f"{sf}/samples.parquet")
+    exact = {r.column_name: r for r in prof.categorical_stats(df).collect()}
+    approx = {r.column_name: r for r in prof.categorical_stats(df, exact=False).collect()}
+    for name, r in exact.items():
+        assert approx[name].null_count == r.null_count
+        assert abs(approx[name].unique_values - r.unique_values) <= 0.05 * r.unique_values + 1
