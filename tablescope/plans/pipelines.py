@@ -247,14 +247,19 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
 
     if len(strs) >= 2 and rows >= min_rows:
         baskets = feat.baskets_from_columns(df, strs[:2])
-        parts += _timed(spark, run_id, "ml_results", "frequent_itemsets",
-                        lambda: _itemsets(baskets, run_id, "frequent_itemsets", 0.2))
 
-        def rules():
-            r = pat.association_rules(baskets, 0.2, 0.5)
+        def patterns():
+            sets, rules = pat.mine(baskets, 0.2, 0.5)
+            sets_long = to_long(sets, run_id, "ml_results", "frequent_itemsets", ["freq"], F.concat_ws(",", "items"))
+            totals = sets.agg(F.count(F.lit(1)).alias("num_itemsets"),
+                              F.max("num_transactions").alias("num_transactions"))
             item = F.concat(F.concat_ws(",", "antecedent"), F.lit(" -> "), F.concat_ws(",", "consequent"))
-            return to_long(r, run_id, "ml_results", "association_rules", ["confidence", "lift", "support"], item)
-        parts += _timed(spark, run_id, "ml_results", "association_rules", rules)
+            return (sets_long
+                    .unionByName(to_long(totals, run_id, "ml_results", "frequent_itemsets",
+                                         ["num_itemsets", "num_transactions"]))
+                    .unionByName(to_long(rules, run_id, "ml_results", "association_rules",
+                                         ["confidence", "lift", "support"], item)))
+        parts += _timed(spark, run_id, "ml_results", "frequent_itemsets", patterns)
     else:
         parts += skipped("frequent_itemsets", "needs two string columns and enough rows")
 
