@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tablescope.functions.columns import strip_space
 from tablescope.operators.samples import seconds_between
+from tablescope.sources.versions import latest, new_version
 
 # Status rank: later stages rank higher; the three final statuses share the top rank.
 STATUS_RANK = {"submitted": 0, "pending": 1, "running": 2, "terminated": 3, "error": 3, "cancelled": 3}
@@ -101,9 +102,9 @@ class JobStateTable:
     ``<path>/state/commit=<n>`` holds the whole merged state after merge ``n`` and
     readers take the latest; ``<path>/applied/commit=<n>`` holds the digests of
     the update rows merge ``n`` applied, so an update seen before is never counted
-    again.  A merge that stops half-way leaves the last complete state in place;
-    retrying the same commit ignores its own partial output and rewrites only its
-    own folders.
+    again.  Every write is a new ``attempt=<id>`` folder and nothing is deleted:
+    a merge that stops half-way leaves the last complete state current, and a
+    retry of the same commit ignores its own earlier output and adds a newer attempt.
     """
 
     def __init__(self, spark, path: str):
@@ -124,7 +125,7 @@ class JobStateTable:
         commit = self.latest_commit()
         if commit is None:
             return None
-        return self._read("state").where(F.col("commit") == commit).drop("commit")
+        return latest(self._read("state").where(F.col("commit") == commit).drop("commit"), "attempt")
 
     def merge(self, jobs: DataFrame, updates: DataFrame, commit: int | None = None) -> int:
         """Apply a batch of updates; returns the commit written (or found, for a replay)."""
@@ -138,9 +139,10 @@ class JobStateTable:
             seen = applied.where(F.col("commit") < target).select("update_key")
             norm = norm.join(seen, "update_key", "left_anti")
         # ``norm`` is evaluated twice; both times it sees only commits before this one.
-        norm.select("update_key").write.mode("overwrite").parquet(f"{self.path}/applied/commit={target}")
+        attempt = new_version()
+        norm.select("update_key").write.parquet(f"{self.path}/applied/commit={target}/attempt={attempt}")
         merged = merge_states(self.state(), state_from_updates(norm))
-        merged.write.mode("overwrite").parquet(f"{self.path}/state/commit={target}")
+        merged.write.parquet(f"{self.path}/state/commit={target}/attempt={attempt}")
         return target
 
     def read(self, jobs: DataFrame) -> DataFrame:

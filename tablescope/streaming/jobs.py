@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablescope.functions.keys import admitted, extension, file_name, upload_file_id
 from tablescope.operators import jobs as jobops
+from tablescope.sources.versions import latest, new_version
 
 MANIFEST_COLUMNS = ("path", "file_id", "filename", "extension", "size", "admitted", "modification_time")
 
@@ -45,7 +46,7 @@ def _high_water(spark: SparkSession, table: str, batch_id: int):
     if batch_id == 0:
         return None
     marks = spark.read.parquet(f"{table}/marks").where(F.col("batch_id") < batch_id)
-    return marks.agg(F.max("high_water")).collect()[0][0]
+    return latest(marks, "attempt", ["batch_id"]).agg(F.max("high_water")).collect()[0][0]
 
 
 def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
@@ -56,8 +57,10 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
     later than everything the earlier batches saw is new in this batch; a repeat
     is not.  Each batch writes mergeable per-day partials (sum, count, min, max)
     of its new samples to ``<table>/partials/batch_id=<n>`` and its arrival
-    high-water mark to ``<table>/marks``; a replayed batch rewrites only its own
-    folders with the same rows.  Late rows count in their own day.
+    high-water mark to ``<table>/marks``, each write in a new ``attempt=<id>``
+    folder; readers take each batch's newest attempt, so a replayed batch adds
+    the same rows once more without double counting.  Late rows count in their
+    own day.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,10 +70,11 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
         new = rows if prev is None else rows.where(F.col("first_at") > F.lit(prev))
         partial = new.groupBy(F.to_date("ts").alias("date")).agg(
             F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
-        partial.write.mode("overwrite").parquet(f"{table}/partials/batch_id={batch_id}")
+        attempt = new_version()
+        partial.write.parquet(f"{table}/partials/batch_id={batch_id}/attempt={attempt}")
         # A second pass over this micro-batch only; its state version is fixed, so both passes agree.
         (rows.agg(F.max("last_at").alias("high_water"))
-             .write.mode("overwrite").parquet(f"{table}/marks/batch_id={batch_id}"))
+             .write.parquet(f"{table}/marks/batch_id={batch_id}/attempt={attempt}"))
 
     updates = first_arrivals_stream(samples).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(updates, checkpoint, trigger_once)
@@ -78,7 +82,7 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
 
 def read_daily_rollup(spark: SparkSession, table: str) -> DataFrame:
     """Current per-day statistics, merged from every batch's partials."""
-    parts = spark.read.parquet(f"{table}/partials")
+    parts = latest(spark.read.parquet(f"{table}/partials"), "attempt", ["batch_id"])
     merged = parts.groupBy("date").agg(F.sum("sum").alias("sum"), F.sum("count").alias("count"),
                                        F.min("min").alias("min"), F.max("max").alias("max"))
     return merged.select("date", "sum", F.try_divide(F.col("sum"), F.col("count")).alias("avg"),

@@ -117,6 +117,6 @@ def test_job_state_retry_after_partial_merge(spark, sf, scratch):
     table.merge(jobs, updates.limit(40), commit=0)
     # A merge of commit 1 that wrote its applied log and stopped before its state.
     norm = jobops.normalized_updates(updates, jobs)
-    norm.select("update_key").write.parquet(f"{scratch}/state/applied/commit=1")
+    norm.select("update_key").write.parquet(f"{scratch}/state/applied/commit=1/attempt=0")
     table.merge(jobs, updates, commit=1)
     assert sorted(table.read(jobs).collect()) == sorted(jobops.current_job_state(jobs, updates).collect())
