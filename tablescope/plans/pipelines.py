@@ -1,4 +1,4 @@
-"""End-to-end jobs: the statistics job, the analysis job and the automatic notebook run.
+"""End-to-end jobs: the statistics job, the analysis job and the automatic run.
 
 Each analysis in a run is built as Spark plans, materialised with a reliable
 ``checkpoint`` (so its lineage is cut and an executor loss recomputes nothing
