@@ -80,3 +80,28 @@ def profile_per_file(df: DataFrame, key: str = "file_id", value: str = "value",
         F.min(finite).alias("min"), F.max(finite).alias("max"),
         F.avg(finite).alias("mean"), F.stddev_samp(finite).alias("stddev"),
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+
+
+def outliers_by_group(df: DataFrame, key: str = "file_id", value: str = "value", k: float = 1.5,
+                      accuracy: int = 10000) -> DataFrame:
+    """Per group: finite values, approximate quartiles, the fences q1 - k*IQR and
+    q3 + k*IQR, and the exact number of finite values outside them.
+
+    Quartiles come from per-group quantile sketches, which Spark merges across
+    tasks, so a group holding a large share of the rows is spread like any other.
+    The fence table (one row per group) is joined back for the exact count.
+    """
+    v = F.col(value)
+    finite = df.where(v.isNotNull() & ~F.isnan(v)).select(F.col(key), v.cast("double").alias("v"))
+    q = finite.groupBy(key).agg(F.count(F.lit(1)).alias("values"),
+                                F.percentile_approx("v", [0.25, 0.75], accuracy).alias("q"))
+    fences = q.select(key, "values", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")).select(
+        key, "values", "q1", "q3",
+        (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
+        (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("high_fence"))
+    outside = (finite.join(fences.select(key, "low_fence", "high_fence"), key)
+                     .where((F.col("v") < F.col("low_fence")) | (F.col("v") > F.col("high_fence")))
+                     .groupBy(key).agg(F.count(F.lit(1)).alias("outliers")))
+    return (fences.join(outside, key, "left")
+                  .select(key, F.col("values").cast("bigint"), "q1", "q3", "low_fence", "high_fence",
+                          F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))

@@ -34,6 +34,11 @@ def profile_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return smp.profile_per_file(read_table(spark, data_dir, "samples"))
 
 
+def value_outliers_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file, values outside 1.5 interquartile ranges of that file's quartiles."""
+    return smp.outliers_by_group(read_table(spark, data_dir, "samples"))
+
+
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intake decisions, written to a manifest and a quarantine table and read back from them."""
     decisions = upl.intake(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "file_blobs"))

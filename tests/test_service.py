@@ -120,3 +120,25 @@ def test_job_state_retry_after_partial_merge(spark, sf, scratch):
     norm.select("update_key").write.parquet(f"{scratch}/state/applied/commit=1/attempt=0")
     table.merge(jobs, updates, commit=1)
     assert sorted(table.read(jobs).collect()) == sorted(jobops.current_job_state(jobs, updates).collect())
+
+
+def test_outliers_against_their_fences(spark, sf):
+    import math
+    got = {r.file_id: r for r in plans.value_outliers_per_file(spark, sf).collect()}
+    rows = spark.read.parquet(f"{sf}/samples.parquet").select("file_id", "value").collect()
+    per = {}
+    for r in rows:
+        if r.value is not None and not math.isnan(r.value):
+            per.setdefault(r.file_id, []).append(r.value)
+    assert set(got) == set(per)
+    for f, vals in per.items():
+        g = got[f]
+        vals.sort()
+        n = len(vals)
+        assert g["values"] == n
+        # Sketch quartiles are values of the file within the rank error.
+        for q, p in ((g.q1, 0.25), (g.q3, 0.75)):
+            rank = math.ceil(p * n)
+            window = vals[max(0, rank - 2 - n // 10000):rank + 1 + n // 10000]
+            assert q in window
+        assert g.outliers == sum(1 for v in vals if v < g.low_fence or v > g.high_fence)
