@@ -25,6 +25,20 @@ cloudpickle.register_pickle_by_value(fileparse)
 READERS = {"csv": "csv", "txt": "delimited", "json": "json", "parquet": "parquet", "pdf": "pdf"}
 
 
+def read_stored_files(spark, folder: str, pattern: str | None = None) -> DataFrame:
+    """Files under ``folder`` (recursively) as ``path, modification_time, length, content``.
+
+    Spark's ``binaryFile`` source lists the files in parallel and reads a file's
+    bytes only when ``content`` is used, so listing-only jobs (manifest, reader
+    choice) never read file contents.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return (reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
+                  .select("path", "modification_time", "length", "content"))
+
+
 def with_extension(blobs: DataFrame) -> DataFrame:
     return blobs.withColumn("extension", extension(file_name(F.col("path"))))
 
@@ -167,13 +181,17 @@ def scan_parquet(blobs: DataFrame) -> DataFrame:
                       "feature1 double, feature2 double", ["path", "content"])
 
 
-def scan_pdf_lines(blobs: DataFrame, max_pages: int = 5) -> DataFrame:
+def scan_pdf_lines(blobs: DataFrame, max_pages: int = 5, decoder=None) -> DataFrame:
     """Stripped non-blank text lines of the first ``max_pages`` pages of every PDF.
 
-    Lines are numbered from 0 across pages; pages that cannot be decoded are skipped.
+    Lines are numbered from 0 across pages; pages that cannot be decoded are
+    skipped.  ``decoder(bytes, max_pages)`` yields page texts; by default pypdf
+    when installed, else the built-in reader.
     """
+    decoder = decoder or fileparse.default_page_decoder()
+
     def rows(path, content):
-        return fileparse.pdf_lines(path, content, max_pages)
+        return fileparse.pdf_lines(path, content, max_pages, decoder)
     return _map_files(_of(blobs, "pdf"), rows, "path string, line_number bigint, text string", ["path", "content"])
 
 

@@ -9,6 +9,7 @@ everything after parsing (counts, distinct values, joins) is done by Spark.
 from __future__ import annotations
 
 import csv
+import importlib.util
 import io
 import json
 import re
@@ -332,15 +333,34 @@ def pdf_pages(data: bytes, max_pages: int = 5):
             yield None
 
 
-def pdf_lines(path: str, data: bytes, max_pages: int = 5):
+def pypdf_pages(data: bytes, max_pages: int = 5):
+    """Page texts through pypdf, for PDFs beyond the built-in reader (fonts, encodings)."""
+    import pypdf
+    reader = pypdf.PdfReader(io.BytesIO(bytes(data)))
+    for page in reader.pages[:max_pages]:
+        try:
+            yield page.extract_text() or ""
+        except Exception:
+            yield None
+
+
+def default_page_decoder():
+    """pypdf when it is installed, otherwise the built-in reader of plain and Flate text."""
+    return pypdf_pages if importlib.util.find_spec("pypdf") is not None else pdf_pages
+
+
+def pdf_lines(path: str, data: bytes, max_pages: int = 5, decoder=None):
     """``(path, line_number, text)``: stripped, non-blank lines numbered from 0 across pages.
 
-    A file the PDF reader cannot open at all (see ``read_error``) gives no lines.
+    ``decoder(data, max_pages)`` yields each page's text, or None for a page it
+    cannot decode (that page is skipped).  A file the PDF reader cannot open at
+    all (see ``read_error``) gives no lines.
     """
     if read_error("pdf", data) is not None:
         return
+    decoder = decoder or pdf_pages
     n = 0
-    for page in pdf_pages(data, max_pages):
+    for page in decoder(data, max_pages):
         if page is None:
             continue
         for line in page.split("\n"):

@@ -166,3 +166,27 @@ def test_registered_scans_run_on_stored_files(spark, sf):
         job(spark, sf).count()
     assert plans.scan_pdf_lines(spark, sf).count() > 0
     assert plans.scan_parquet(spark, sf).count() > 0
+
+
+def test_jobs_run_on_a_folder_of_files(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "landing", "deep")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.CSV"), "wb") as fh:
+        fh.write(b"x,y\n1,2\n")
+    with open(os.path.join(folder, "b.pdf"), "wb") as fh:
+        fh.write(_pdf([["Line one", "Line two"]]))
+    listing = bl.read_stored_files(spark, os.path.join(scratch, "landing"))
+    manifest = {r.filename: (r.extension, r.admitted) for r in bl.file_manifest(listing).collect()}
+    assert manifest == {"a.CSV": ("csv", True), "b.pdf": ("pdf", True)}
+    assert bl.scan_csv(listing).count() == 2
+    assert [r.text for r in bl.scan_pdf_lines(listing).orderBy("line_number").collect()] == ["Line one", "Line two"]
+
+
+def test_custom_page_decoder(files):
+    # A made-up decoder that reports one fixed page for any PDF.
+    def decoder(data, max_pages):
+        yield "first\n\nsecond"
+    got = [r.text for r in bl.scan_pdf_lines(files, decoder=decoder).where("path = 'u/doc.pdf'")
+           .orderBy("line_number").collect()]
+    assert got == ["first", "second"]
