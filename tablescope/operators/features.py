@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablescope.functions.frames import local_frame
 from tablescope.functions.columns import col, numeric_columns, string_columns, time_like_columns
 from tablescope.functions.keys import split_bucket
 
@@ -22,7 +23,7 @@ def time_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
         positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
         for k, name in enumerate(names):
             rows.append((table, name, positions[name], k == 0))
-    return spark.createDataFrame(rows, "table_name string, column_name string, position int, is_first boolean")
+    return local_frame(spark, rows, "table_name string, column_name string, position int, is_first boolean")
 
 
 def pad_columns(df: DataFrame) -> DataFrame:

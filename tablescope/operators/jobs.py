@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tablescope.functions.frames import local_frame
 from tablescope.functions.columns import strip_space
 from tablescope.operators.samples import seconds_between
 from tablescope.sources.versions import latest, new_version
@@ -148,7 +149,7 @@ class JobStateTable:
     def read(self, jobs: DataFrame) -> DataFrame:
         state = self.state()
         if state is None:
-            state = self.spark.createDataFrame([], _STATE_SCHEMA)
+            state = local_frame(self.spark, [], _STATE_SCHEMA)
         return job_state(jobs, state)
 
 
