@@ -39,8 +39,9 @@ def scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete samples' features divided by their sample standard deviations, as p0, p1."""
     samples = read_table(spark, data_dir, "samples")
     rows = samples.where(feat.complete(samples, ["label", *FEATURES]))
-    return feat.scale_features(rows, FEATURES).select(
+    points = feat.scale_features(rows, FEATURES).select(
         *[F.col("scaled_features")[i].alias(d) for i, d in enumerate(DIMS)])
+    return clu.materialise_points(points, DIMS)
 
 
 def kmeans_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ def kmeans_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = read_table(spark, data_dir, "bank_calls")
     a, b = numeric_columns(bank.schema)[:2]
-    return (bank.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-                .select(F.col(a).cast("double").alias("p0"), F.col(b).cast("double").alias("p1")))
+    points = (bank.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+                  .select(F.col(a).cast("double").alias("p0"), F.col(b).cast("double").alias("p1")))
+    return clu.materialise_points(points, DIMS)
 
 
 def kmeans_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:

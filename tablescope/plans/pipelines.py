@@ -100,6 +100,7 @@ def _tree(df, run_id, label, features, key):
 
 def _clusters(points, run_id, name, k, max_iter, dims=("p0", "p1")):
     dims = list(dims)
+    points = clu.materialise_points(points, dims)
     centers = clu.fit_centers(points, dims, k=k, seed=42, max_iter=max_iter)
     table = clu.cluster_table(points, dims, centers).withColumn("center_json", F.to_json("center"))
     per = to_long(table, run_id, "ml_results", name, ["size", "sum_sq"], F.col("cluster"), ["center_json"])
