@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from tablescope.plans import analysis, pipelines, profiling
 from tablescope.sources import readers
