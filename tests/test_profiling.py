@@ -132,3 +132,12 @@ def test_approximate_counts_are_close(spark, sf):
     for name, r in exact.items():
         assert approx[name].null_count == r.null_count
         assert abs(approx[name].unique_values - r.unique_values) <= 0.05 * r.unique_values + 1
+
+
+def test_quartile_at_the_nan_boundary_is_a_finite_value(spark):
+    rows = [(float(i),) for i in range(1, 101)] + [(float("nan"),)] * 100
+    df = spark.createDataFrame(rows, "x double")
+    for accuracy in (2, 5, 10, 10000):
+        q = prof.numeric_stats(df, ["x"], (0.5, 0.505), accuracy)["x"]["q"]
+        assert 1.0 <= q[0] <= 100.0
+        assert math.isnan(q[1])
