@@ -17,10 +17,12 @@ DIMS = ["p0", "p1"]
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of label on the features with a keyed 80/20 split; coefficients and test error."""
     return reg.linear_regression(read_table(spark, data_dir, "samples"), "label", FEATURES)
 
 
 def linear_regression_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of label on the features for every uploaded file at once."""
     return reg.linear_regression_by_group(read_table(spark, data_dir, "samples"), "file_id")
 
 
@@ -32,6 +34,7 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression tree of label on the features with a keyed 80/20 split; test error and size."""
     return reg.decision_tree_regression(read_table(spark, data_dir, "samples"), "label", FEATURES)
 
 
@@ -52,6 +55,7 @@ def kmeans_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two numeric columns of bank_calls where both are present."""
     bank = read_table(spark, data_dir, "bank_calls")
     a, b = numeric_columns(bank.schema)[:2]
     points = (bank.where(F.col(a).isNotNull() & F.col(b).isNotNull())
@@ -67,33 +71,40 @@ def kmeans_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-Euclidean silhouette of the three-cluster grouping of scaled sample features."""
     points = scaled_points(spark, data_dir)
     centers = clu.fit_centers(points, DIMS, k=3, seed=42, max_iter=20)
     return clu.silhouette(points, DIMS, centers)
 
 
 def sample_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets of distinct items from samples.transactions."""
     return feat.baskets_from_string(read_table(spark, data_dir, "samples"))
 
 
 def column_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets from the first two string columns of bank_calls."""
     bank = read_table(spark, data_dir, "bank_calls")
     return feat.baskets_from_columns(bank, string_columns(bank.schema)[:2])
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itemsets in at least 30% of the sample transaction baskets."""
     return pat.frequent_itemsets(sample_baskets(spark, data_dir), 0.3)
 
 
 def frequent_itemsets_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itemsets in at least 20% of the baskets from bank_calls' first two string columns."""
     return pat.frequent_itemsets(column_baskets(spark, data_dir), 0.2)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-consequent association rules over sample transaction baskets (support 0.2, confidence 0.5)."""
     return pat.association_rules(sample_baskets(spark, data_dir), 0.2, 0.5)
 
 
 def association_rules_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules over baskets of the first two string columns of bank_calls."""
     return pat.association_rules(column_baskets(spark, data_dir), 0.2, 0.5)
 
 

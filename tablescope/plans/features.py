@@ -45,6 +45,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose label and features are all present and not NaN."""
     samples = read_table(spark, data_dir, "samples")
     return samples.where(feat.complete(samples, ["label", *FEATURES]))
 

@@ -13,46 +13,57 @@ def _blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reader each stored file's extension picks."""
     return bl.read_dataset(_blobs(spark, data_dir))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived id, name, extension, size and admission of every stored file."""
     return bl.file_manifest(_blobs(spark, data_dir))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored CSV file as (record, column, value) text fields."""
     return bl.scan_csv(_blobs(spark, data_dir))
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected delimiter and table shape of every stored csv or txt file."""
     return bl.scan_delimited(_blobs(spark, data_dir))
 
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every stored JSON file, unparsable ones marked corrupt."""
     return bl.scan_json(_blobs(spark, data_dir))
 
 
 def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every stored text file."""
     return bl.scan_text(_blobs(spark, data_dir))
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every complete stored Parquet file."""
     return bl.scan_parquet(_blobs(spark, data_dir))
 
 
 def scan_pdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered text lines of the first five pages of every stored PDF."""
     return bl.scan_pdf_lines(_blobs(spark, data_dir))
 
 
 def scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Parquet, PDF and JSON files their reader cannot read, with a short message."""
     return bl.scan_errors(_blobs(spark, data_dir))
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every stored file parses by its extension, with row and column counts."""
     return bl.validate_files(_blobs(spark, data_dir))
 
 
 def profile_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of every stored CSV file."""
     return bl.profile_uploaded_csv(_blobs(spark, data_dir))
 
 

@@ -23,46 +23,57 @@ def time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count, names and types of bank_calls."""
     return prof.basic_stats(read_table(spark, data_dir, "bank_calls"))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, min, max, mean and sample stddev of every numeric bank_calls column."""
     return prof.numeric_summary(read_table(spark, data_dir, "bank_calls"))
 
 
 def numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of every numeric samples column."""
     return prof.numeric_quartiles(read_table(spark, data_dir, "samples"))
 
 
 def numeric_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of every numeric samples column, without interpolation."""
     return prof.exact_quantiles(read_table(spark, data_dir, "samples"))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values per bank_calls column, NULL counted as a value."""
     return prof.distinct_counts(read_table(spark, data_dir, "bank_calls"))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most frequent values of each low-cardinality bank_calls column."""
     return prof.top_values(read_table(spark, data_dir, "bank_calls"))
 
 
 def categorical_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, NULL and non-NULL counts and NULL percentage per bank_calls column."""
     return prof.categorical_stats(read_table(spark, data_dir, "bank_calls"))
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL cells and their percentage per samples column."""
     return prof.missing_by_column(read_table(spark, data_dir, "samples"))
 
 
 def missing_by_column_nan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per samples column, NaN counted as missing in floating columns."""
     return prof.missing_by_column(read_table(spark, data_dir, "samples"), nan_is_missing=True)
 
 
 def missing_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cells, NULL cells and the overall missing percentage of samples."""
     return prof.missing_overall(read_table(spark, data_dir, "samples"))
 
 
 def size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of samples and their size at eight bytes per cell."""
     return prof.size_estimate(read_table(spark, data_dir, "samples"))
 
 

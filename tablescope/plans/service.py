@@ -23,14 +23,17 @@ def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose first arrival came more than a day after measurement."""
     return smp.late_samples(read_table(spark, data_dir, "samples"))
 
 
 def sample_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file delivery quality of samples: repeats, gaps, bad values, late arrivals."""
     return smp.quality_by_file(read_table(spark, data_dir, "samples"), read_table(spark, data_dir, "uploads"))
 
 
 def profile_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file profile of samples.value: counts, range, mean, spread and time span."""
     return smp.profile_per_file(read_table(spark, data_dir, "samples"))
 
 
@@ -49,6 +52,7 @@ def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload records without a stored file, and stored files without a record."""
     return upl.orphan_files(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "file_blobs"))
 
 
@@ -60,10 +64,12 @@ def expired_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads, bytes and over-limit uploads per day and format."""
     return upl.upload_volume_daily(read_table(spark, data_dir, "uploads"))
 
 
 def jobs_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per upload with first and last submission times."""
     return upl.jobs_per_file(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "jobs"))
 
 
@@ -76,10 +82,12 @@ def job_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from submission to each job's first final status."""
     return jobops.job_durations(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
 
 
 def job_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per submission day and current status."""
     return jobops.job_status_daily(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
 
 
@@ -94,6 +102,7 @@ def analysis_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def algorithm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs requesting each analysis, names normalised, with unknown names flagged."""
     return jobops.algorithm_usage(read_table(spark, data_dir, "jobs"))
 
 
@@ -105,10 +114,12 @@ def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary per stored run from its current results."""
     return resops.results_summary(read_table(spark, data_dir, "run_results"))
 
 
 def failed_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs attempting and failing each analysis, from each run's current results."""
     return resops.failed_analyses(read_table(spark, data_dir, "run_results"))
 
 

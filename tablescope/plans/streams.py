@@ -20,6 +20,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics of samples kept by a stream, each sample counted once."""
     base = work_path(spark, "stream_daily_rollup")
     query = sj.start_daily_rollup(table_stream(spark, data_dir, "samples"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
@@ -27,6 +28,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every job kept by a stream over the status log."""
     base = work_path(spark, "stream_job_state")
     jobs = read_table(spark, data_dir, "jobs")
     query = sj.start_job_state(jobs, table_stream(spark, data_dir, "job_updates"), f"{base}/table",
@@ -36,6 +38,7 @@ def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of stored files appended by a stream as files appear."""
     base = work_path(spark, "stream_upload_manifest")
     query = sj.start_upload_manifest(table_stream(spark, data_dir, "file_blobs"), f"{base}/table",
                                      f"{base}/checkpoint")
