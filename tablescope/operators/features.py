@@ -44,16 +44,28 @@ def pad_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(extra) if extra else df
 
 
-def preview(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:
+def preview(df: DataFrame, order_by: list[str], n: int = 10, as_text: bool = False) -> DataFrame:
     """The first ``n`` rows in a fixed order, with their 1-based rank.
 
     ``orderBy(...).limit(n)`` plans as a per-task top-n merged on one task, so the
     table is never sorted; the ranking window then sees only ``n`` rows.
+    ``as_text`` casts every column to text, for display of types a viewer cannot show.
     """
     keys = [col(c).asc_nulls_first() for c in order_by]
     top = df.orderBy(*keys).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*keys)))
-    return ranked.select("rank", *[col(c) for c in df.columns])
+    cols = [col(c).cast("string").alias(c) if as_text else col(c) for c in df.columns]
+    return ranked.select("rank", *cols)
+
+
+def random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Seeded row-level split for tables without a key.
+
+    Spark's ``randomSplit`` depends on the partitioning of its input; prefer
+    ``with_split`` on a key when the table has one.
+    """
+    train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+    return train, test
 
 
 def split_table(df: DataFrame, key: str, train_percent: int = 80, seed: int = 42) -> DataFrame:

@@ -141,3 +141,12 @@ def test_quartile_at_the_nan_boundary_is_a_finite_value(spark):
         q = prof.numeric_stats(df, ["x"], (0.5, 0.505), accuracy)["x"]["q"]
         assert 1.0 <= q[0] <= 100.0
         assert math.isnan(q[1])
+
+
+def test_preview_as_text_and_random_split(spark, sf):
+    from tablescope.operators import features as feat
+    samples = spark.read.parquet(f"{sf}/samples.parquet")
+    text = feat.preview(samples, ["sample_id", "ingested_at"], 5, as_text=True)
+    assert text.count() == 5 and all(t == "string" for c, t in text.dtypes if c != "rank")
+    train, test = feat.random_split(samples.select("sample_id"), 0.7, 42)
+    assert train.count() + test.count() == samples.count()
