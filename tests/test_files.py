@@ -64,6 +64,7 @@ def _pdf(pages, compress=False):
 
 @pytest.fixture(scope="module")
 def files(spark):
+    # Files made up for the test; several are deliberately truncated or corrupted.
     good = _parquet_bytes(pa.table({"value": [1.0, None, float("nan")], "label": [1.0, 2.0, 3.0]}))
     return _blobs(spark, {
         "u/semi.csv": b'a;b\n1;"x;y"\n2;z\n',
