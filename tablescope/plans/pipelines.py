@@ -12,6 +12,7 @@ import functools
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def _timed(spark: SparkSession, run_id: str, section: str, name: str, build) ->
     return [result, single_rows(spark, run_id, section, name, {"execution_time": elapsed})]
 
 
+def _run_all(tasks: list, parallel: bool) -> list[DataFrame]:
+    """Run ``(spark, run_id, section, name, build)`` tasks, concurrently when ``parallel``.
+
+    Independent analyses are separate Spark jobs; submitting them from several
+    driver threads lets the scheduler run them side by side (each keeps its own
+    error isolation and timing).  Results keep the task order.
+    """
+    if not tasks:
+        return []
+    if parallel and len(tasks) > 1:
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            done = list(pool.map(lambda t: _timed(*t), tasks))
+    else:
+        done = [_timed(*t) for t in tasks]
+    return [df for part in done for df in part]
+
+
 def requested_analyses(algorithms: str | None) -> list[str]:
     """Known analysis names from a comma-separated list, in order, once each; others are skipped."""
     out = []
@@ -137,7 +155,7 @@ def _itemsets(baskets, run_id, name, support):
 def run_analyses_on(df: DataFrame, algorithms: str, run_id: str | None = None, label_col: str = "label",
                     feature_cols: tuple = ("feature1", "feature2"), timestamp_col: str = "timestamp",
                     value_col: str = "value", transactions_col: str = "transactions",
-                    key: str = "sample_id") -> DataFrame:
+                    key: str = "sample_id", parallel: bool = True) -> DataFrame:
     """Run the requested analyses, each isolated and timed, as one long-form result."""
     spark = df.sparkSession
     run_id = run_id or uuid.uuid4().hex
@@ -150,9 +168,10 @@ def run_analyses_on(df: DataFrame, algorithms: str, run_id: str | None = None, l
         "fpgrowth_mining": lambda: _itemsets(feat.baskets_from_string(df, transactions_col), run_id,
                                              "fpgrowth_mining", 0.3),
     }
+    checkpoint_root(spark)
     parts = [single_rows(spark, run_id, "ml_results", "run", {})]
-    for name in requested_analyses(algorithms):
-        parts += _timed(spark, run_id, "ml_results", name, builders[name])
+    parts += _run_all([(spark, run_id, "ml_results", name, builders[name])
+                       for name in requested_analyses(algorithms)], parallel)
     return functools.reduce(DataFrame.unionByName, parts).select(*LONG_COLUMNS)
 
 
@@ -205,7 +224,8 @@ def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analyses_on(samples, ",".join(ANALYSES), run_id="samples")
 
 
-def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int = 11) -> DataFrame:
+def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int = 11,
+                       parallel: bool = True) -> DataFrame:
     """With no configuration: profile, then cluster, regress, mine patterns and roll up
     on columns picked by role and position; ends with elapsed time and rows per second.
 
@@ -218,13 +238,13 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
     start = time.perf_counter()
     rows = df.count()
     nums, strs, times = numeric_columns(df.schema), string_columns(df.schema), time_like_columns(df.schema)
-    parts = []
+    parts, tasks = [], []
 
     def profile():
         p = prof.profile(df)
         return to_long(p, run_id, "descriptive_stats", "profile", PROFILE_METRICS, F.col("column_name"),
                        ["data_type", "role"])
-    parts += _timed(spark, run_id, "descriptive_stats", "profile", profile)
+    tasks.append((spark, run_id, "descriptive_stats", "profile", profile))
 
     def skipped(name, reason):
         return [single_rows(spark, run_id, "ml_results", name, {"skipped": 1.0}).withColumn(
@@ -234,12 +254,12 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
         a, b = nums[:2]
         points = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
             F.col(a).cast("double").alias("p0"), F.col(b).cast("double").alias("p1"))
-        parts += _timed(spark, run_id, "ml_results", "kmeans_clustering",
-                        lambda: _clusters(points, run_id, "kmeans_clustering", 3, 10))
+        tasks.append((spark, run_id, "ml_results", "kmeans_clustering",
+                      lambda: _clusters(points, run_id, "kmeans_clustering", 3, 10)))
         if rows >= min_rows:
-            parts += _timed(spark, run_id, "ml_results", "ridge_regression", lambda: to_long(
+            tasks.append((spark, run_id, "ml_results", "ridge_regression", lambda: to_long(
                 reg.ridge_regression(df, a, b), run_id, "ml_results", "ridge_regression",
-                ["slope", "intercept", "r2", "rmse", "rows_used"], texts=["fit"]))
+                ["slope", "intercept", "r2", "rmse", "rows_used"], texts=["fit"])))
         else:
             parts += skipped("ridge_regression", f"needs at least {min_rows} rows")
     else:
@@ -260,24 +280,26 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
                                          ["num_itemsets", "num_transactions"]))
                     .unionByName(to_long(rules, run_id, "ml_results", "association_rules",
                                          ["confidence", "lift", "support"], item)))
-        parts += _timed(spark, run_id, "ml_results", "frequent_itemsets", patterns)
+        tasks.append((spark, run_id, "ml_results", "frequent_itemsets", patterns))
     else:
         parts += skipped("frequent_itemsets", "needs two string columns and enough rows")
 
     if times and nums:
-        parts += _timed(spark, run_id, "ml_results", "time_rollup", lambda: to_long(
+        tasks.append((spark, run_id, "ml_results", "time_rollup", lambda: to_long(
             ts.rollup_auto(df), run_id, "ml_results", "time_rollup",
-            ["record_count", f"avg_{nums[0]}", f"min_{nums[0]}", f"max_{nums[0]}"], F.col(f"`{times[0]}`")))
+            ["record_count", f"avg_{nums[0]}", f"min_{nums[0]}", f"max_{nums[0]}"], F.col(f"`{times[0]}`"))))
     elif times:
-        parts += _timed(spark, run_id, "ml_results", "busiest_periods", lambda: to_long(
+        tasks.append((spark, run_id, "ml_results", "busiest_periods", lambda: to_long(
             ts.busiest_periods(df), run_id, "ml_results", "busiest_periods", ["record_count"],
-            F.col(f"`{times[0]}`")))
+            F.col(f"`{times[0]}`"))))
     else:
         first = df.columns[0]
-        parts += _timed(spark, run_id, "ml_results", "first_column_counts", lambda: to_long(
+        tasks.append((spark, run_id, "ml_results", "first_column_counts", lambda: to_long(
             ts.rollup_first_column(df), run_id, "ml_results", "first_column_counts", ["count"],
-            F.col(f"`{first}`")))
+            F.col(f"`{first}`"))))
 
+    checkpoint_root(spark)
+    parts = _run_all(tasks, parallel) + parts
     elapsed = time.perf_counter() - start
     parts.append(single_rows(spark, run_id, "summary", "throughput",
                              {"rows": rows, "columns": len(df.columns), "elapsed_seconds": elapsed,
