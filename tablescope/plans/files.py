@@ -62,6 +62,11 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.validate_files(_blobs(spark, data_dir))
 
 
+def stored_file_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored file's bytes look like, and whether that fits its extension."""
+    return bl.content_kinds(_blobs(spark, data_dir))
+
+
 def profile_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column profile of every stored CSV file."""
     return bl.profile_uploaded_csv(_blobs(spark, data_dir))

@@ -244,3 +244,46 @@ def profile_uploaded_csv(blobs: DataFrame) -> DataFrame:
                       F.col("unique_values").cast("bigint"), numeric.alias("numeric"),
                       F.when(numeric, F.col("lo")).alias("min_value"),
                       F.when(numeric, F.col("hi")).alias("max_value"))
+
+
+# Content signatures: PDF header, Parquet magic (at both ends), ZIP local-file
+# header (xlsx is a ZIP archive).
+PDF_MAGIC = b"%PDF-"
+PARQUET_MAGIC = b"PAR1"
+ZIP_MAGIC = b"PK\x03\x04"
+# The content kind each extension should have.
+EXPECTED_KIND = {"pdf": "pdf", "parquet": "parquet", "xlsx": "zip", "json": "json", "csv": "text", "txt": "text"}
+
+
+def content_kinds(blobs: DataFrame) -> DataFrame:
+    """Per stored file: what its bytes look like, and whether that fits its extension.
+
+    ``kind`` is empty, pdf, parquet, zip, json (text starting with '{' or '['),
+    text (no NUL byte) or binary; ``matches`` is NULL for extensions with no
+    expected kind.  Column expressions only: the check runs in generated code.
+    """
+    c = F.col("content")
+
+    def head(n: int):
+        return F.substring(c, 1, n)
+
+    text = c.cast("string")
+    first = F.substring(F.ltrim(F.regexp_replace(text, "^\ufeff", "")), 1, 1)
+    kind = (F.when(F.col("length") == 0, "empty")
+             .when(head(5) == F.lit(bytearray(PDF_MAGIC)), "pdf")
+             .when((head(4) == F.lit(bytearray(PARQUET_MAGIC)))
+                   & (F.substring(c, -4, 4) == F.lit(bytearray(PARQUET_MAGIC))), "parquet")
+             .when(head(4) == F.lit(bytearray(ZIP_MAGIC)), "zip")
+             .when(F.instr(text, "\u0000") > 0, "binary")
+             .when(first.isin("{", "["), "json")
+             .otherwise("text"))
+    expected = F.create_map(*[x for k, v in EXPECTED_KIND.items() for x in (F.lit(k), F.lit(v))])
+    ext = extension(file_name(F.col("path")))
+    want = expected[ext]
+    matches = (F.when(want.isNull(), F.lit(None).cast("boolean"))
+                .when(F.col("kind") == "empty", F.lit(True))
+                .when((want == "text") & (F.col("kind") == "json"), F.lit(True))
+                .otherwise(F.col("kind") == want))
+    return (blobs.select("path", ext.alias("extension"), kind.alias("kind"), F.col("length").alias("size"))
+                 .withColumn("expected", want)
+                 .withColumn("matches", matches))

@@ -191,3 +191,20 @@ def test_custom_page_decoder(files):
     got = [r.text for r in bl.scan_pdf_lines(files, decoder=decoder).where("path = 'u/doc.pdf'")
            .orderBy("line_number").collect()]
     assert got == ["first", "second"]
+
+
+def test_content_kinds(files):
+    got = {r.path: (r.kind, r.matches) for r in bl.content_kinds(files).collect()}
+    assert got["u/good.parquet"] == ("parquet", True)
+    assert got["u/cut.parquet"][1] is False
+    assert got["u/zero.parquet"] == ("empty", True)
+    assert got["u/doc.pdf"] == ("pdf", True) and got["u/noise.pdf"] == ("binary", False)
+    assert got["u/lines.json"] == ("json", True) and got["u/junk.json"] == ("text", False)
+    assert got["u/comma.CSV"] == ("text", True) and got["u/thing"][1] is None
+
+
+def test_content_kinds_on_stored_files(spark, sf):
+    from tablescope.plans import files as fplans
+    rows = fplans.stored_file_kinds(spark, sf).collect()
+    assert len(rows) == spark.read.parquet(f"{sf}/file_blobs.parquet").count()
+    assert any(r.matches is False for r in rows) and any(r.matches for r in rows)
