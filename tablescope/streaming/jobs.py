@@ -42,11 +42,17 @@ def first_arrivals_stream(samples: DataFrame) -> DataFrame:
 
 
 def _high_water(spark: SparkSession, table: str, batch_id: int):
-    """Latest arrival time seen by the batches before ``batch_id`` (None for the first)."""
+    """Latest arrival time seen by the batches before ``batch_id`` (None for the first),
+    and the ids of samples that arrived at exactly that instant (a handful at most)."""
     if batch_id == 0:
-        return None
-    marks = spark.read.parquet(f"{table}/marks").where(F.col("batch_id") < batch_id)
-    return latest(marks, "attempt", ["batch_id"]).agg(F.max("high_water")).collect()[0][0]
+        return None, None
+    marks = latest(spark.read.parquet(f"{table}/marks").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
+    prev = marks.agg(F.max("high_water")).collect()[0][0]
+    if prev is None:
+        return None, None
+    at_mark = marks.where(F.col("high_water") == F.lit(prev)).select("batch_id")
+    edges = latest(spark.read.parquet(f"{table}/edges").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
+    return prev, edges.join(at_mark, "batch_id", "left_semi").select("sample_id")
 
 
 def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
@@ -57,24 +63,35 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
     later than everything the earlier batches saw is new in this batch; a repeat
     is not.  Each batch writes mergeable per-day partials (sum, count, min, max)
     of its new samples to ``<table>/partials/batch_id=<n>`` and its arrival
-    high-water mark to ``<table>/marks``, each write in a new ``attempt=<id>``
+    high-water mark to ``<table>/marks`` (with the ids that arrived at that very
+    instant in ``<table>/edges``, so a tie is not mistaken for a repeat), each
+    write in a new ``attempt=<id>``
     folder; readers take each batch's newest attempt, so a replayed batch adds
     the same rows once more without double counting.  Late rows count in their
     own day.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _high_water(spark, table, batch_id)
-        rows = batch.select(F.col("first.ingested_at").alias("first_at"), F.col("first.timestamp").alias("ts"),
-                            F.col("first.value").alias("v"), "last_at")
-        new = rows if prev is None else rows.where(F.col("first_at") > F.lit(prev))
+        prev, edge_ids = _high_water(spark, table, batch_id)
+        rows = batch.select("sample_id", F.col("first.ingested_at").alias("first_at"),
+                            F.col("first.timestamp").alias("ts"), F.col("first.value").alias("v"), "last_at")
+        if prev is None:
+            new = rows
+        else:
+            # New: first seen after the mark, or at the mark by a sample not seen there before.
+            later = rows.where(F.col("first_at") > F.lit(prev))
+            tied = (rows.where(F.col("first_at") == F.lit(prev))
+                        .join(F.broadcast(edge_ids), "sample_id", "left_anti"))
+            new = later.unionByName(tied)
         partial = new.groupBy(F.to_date("ts").alias("date")).agg(
             F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
         attempt = new_version()
         partial.write.parquet(f"{table}/partials/batch_id={batch_id}/attempt={attempt}")
-        # A second pass over this micro-batch only; its state version is fixed, so both passes agree.
-        (rows.agg(F.max("last_at").alias("high_water"))
-             .write.parquet(f"{table}/marks/batch_id={batch_id}/attempt={attempt}"))
+        # More passes over this micro-batch only; its state version is fixed, so all passes agree.
+        mark = rows.agg(F.max("last_at").alias("high_water"))
+        mark.write.parquet(f"{table}/marks/batch_id={batch_id}/attempt={attempt}")
+        (rows.join(F.broadcast(mark), rows["last_at"] == mark["high_water"], "left_semi").select("sample_id")
+             .write.parquet(f"{table}/edges/batch_id={batch_id}/attempt={attempt}"))
 
     updates = first_arrivals_stream(samples).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(updates, checkpoint, trigger_once)

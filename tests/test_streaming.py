@@ -75,3 +75,22 @@ def test_watch_folder_lists_real_files(spark, scratch):
     sj.start_upload_manifest(sj.watch_folder(spark, folder), table, ck).awaitTermination()
     rows = {r.filename: (r.extension, r.size, r.admitted) for r in spark.read.parquet(table).collect()}
     assert rows == {"a.csv": ("csv", 4, True), "b.PDF": ("pdf", 8, True)}
+
+
+def test_new_sample_tied_with_the_high_water_mark_counts(spark, scratch):
+    import datetime
+    t0 = datetime.datetime(2024, 1, 1, 12, 0, 0)
+    schema = ("sample_id long, file_id string, timestamp timestamp_ntz, value double, label double, "
+              "feature1 double, feature2 double, transactions string, ingested_at timestamp_ntz")
+    inbox = os.path.join(scratch, "inbox")
+    table, ck = os.path.join(scratch, "daily"), os.path.join(scratch, "ck")
+    first = [(1, "f", t0, 1.0, None, None, None, None, t0)]
+    # Sample 2 is new but arrives at the same instant as the last arrival of the first batch;
+    # sample 1 comes again at that instant too and must not count twice.
+    second = [(2, "f", t0, 10.0, None, None, None, None, t0), (1, "f", t0, 1.0, None, None, None, None, t0)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(inbox, f"part{i}"))
+        stream = spark.readStream.schema(schema).parquet(os.path.join(inbox, "*"))
+        sj.start_daily_rollup(stream, table, ck).awaitTermination()
+    r = sj.read_daily_rollup(spark, table).collect()[0]
+    assert (r["sum"], r["count"]) == (11.0, 2)
