@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.plans.files import FILE_MANIFEST_SQL
-from tablescope.plans.service import FIRST_ARRIVALS_SQL, JOB_STATE_SQL
+from tablescope.plans.service import FIRST_ARRIVALS_SQL, JOB_STATE_SQL, SAMPLE_QUALITY_SQL
 from tablescope.plans.timeseries import DAILY_ROLLUP_SQL
 from tablescope.session import work_path
 from tablescope.sources.tables import read_table
@@ -37,6 +37,14 @@ def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.read_job_state(spark, jobs, f"{base}/table")
 
 
+def stream_sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file delivery quality of samples, kept by a stream as samples arrive."""
+    base = work_path(spark, "stream_sample_quality")
+    query = sj.start_sample_quality(table_stream(spark, data_dir, "samples"), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return sj.read_sample_quality(spark, f"{base}/table", read_table(spark, data_dir, "uploads"))
+
+
 def stream_upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of stored files appended by a stream as files appear."""
     base = work_path(spark, "stream_upload_manifest")
@@ -53,3 +61,5 @@ STREAM_JOB_STATE_SQL = ("SELECT job_id, status, progress, last_update, message,
                         f"FROM ({JOB_STATE_SQL})")
 
 STREAM_UPLOAD_MANIFEST_SQL = FILE_MANIFEST_SQL
+
+STREAM_SAMPLE_QUALITY_SQL = SAMPLE_QUALITY_SQL

@@ -106,6 +106,48 @@ def read_daily_rollup(spark: SparkSession, table: str) -> DataFrame:
                          "min", "max", F.col("count").cast("bigint").alias("count"))
 
 
+# --- per-file sample quality --------------------------------------------------
+
+def start_sample_quality(samples: DataFrame, table: str, checkpoint: str,
+                         trigger_once: bool = True) -> StreamingQuery:
+    """Keep per-(file, sample) delivery counts up to date as samples arrive.
+
+    A streaming aggregate per (file_id, sample_id) holds the running counts and
+    the first arrival; each micro-batch appends the keys it changed, with their
+    running values, as a new ``attempt=<id>`` folder.  ``read_sample_quality``
+    takes each key's newest row and sums per file.
+    """
+    bad = F.col("value").isNull() | F.isnan("value")
+    per_key = samples.groupBy("file_id", "sample_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("timestamp").isNull()).alias("null_ts"),
+        F.count_if(bad).alias("bad"),
+        F.min(F.struct("ingested_at", "timestamp")).alias("first"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{table}/keys/batch_id={batch_id}/attempt={new_version()}")
+
+    return _start(per_key.writeStream.outputMode("update").foreachBatch(append), checkpoint, trigger_once)
+
+
+def read_sample_quality(spark: SparkSession, table: str, uploads: DataFrame,
+                        max_delay_seconds: int = 86400) -> DataFrame:
+    """Per file: rows, samples, repeats, NULL times, bad values, late samples, known upload."""
+    from tablescope.operators.samples import seconds_between
+    keys = latest(spark.read.parquet(f"{table}/keys").drop("batch_id"), "attempt", ["file_id", "sample_id"])
+    late = (F.col("first.timestamp").isNotNull()
+            & (seconds_between(F.col("first.ingested_at"), F.col("first.timestamp")) > max_delay_seconds))
+    per_file = keys.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("samples"),
+        F.sum("null_ts").alias("null_timestamp"), F.sum("bad").alias("bad_value"), F.count_if(late).alias("late"))
+    known = uploads.select("file_id").distinct().withColumn("known", F.lit(True))
+    return (per_file.join(known, "file_id", "left")
+                    .select("file_id", F.col("rows").cast("bigint"), F.col("samples").cast("bigint"),
+                            (F.col("rows") - F.col("samples")).cast("bigint").alias("repeated"),
+                            F.col("null_timestamp").cast("bigint"), F.col("bad_value").cast("bigint"),
+                            F.col("late").cast("bigint"), F.coalesce("known", F.lit(False)).alias("known")))
+
+
 # --- job state ----------------------------------------------------------------
 
 def start_job_state(jobs: DataFrame, updates: DataFrame, table: str, checkpoint: str,

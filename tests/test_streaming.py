@@ -94,3 +94,21 @@ def test_new_sample_tied_with_the_high_water_mark_counts(spark, scratch):
         sj.start_daily_rollup(stream, table, ck).awaitTermination()
     r = sj.read_daily_rollup(spark, table).collect()[0]
     assert (r["sum"], r["count"]) == (11.0, 2)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_stream_sample_quality_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(streams.stream_sample_quality(spark, folder), duck(folder, streams.STREAM_SAMPLE_QUALITY_SQL))
+
+
+def test_sample_quality_survives_restart(spark, sf, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    chunks = _split(f"{sf}/samples.parquet", inbox, "samples", 3, "ingested_at")
+    schema = spark.read.parquet(f"{sf}/samples.parquet").schema
+    table, ck = os.path.join(scratch, "quality"), os.path.join(scratch, "ck")
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(inbox, f"part{i}.parquet"))
+        sj.start_sample_quality(spark.readStream.schema(schema).parquet(inbox), table, ck).awaitTermination()
+    uploads = spark.read.parquet(f"{sf}/uploads.parquet")
+    assert_same(sj.read_sample_quality(spark, table, uploads), duck(sf, streams.STREAM_SAMPLE_QUALITY_SQL))
