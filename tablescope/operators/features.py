@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.frames import local_frame
-from tablescope.functions.columns import col, numeric_columns, string_columns, time_like_columns
+from tablescope.functions.columns import col, missing, numeric_columns, string_columns, time_like_columns
 from tablescope.functions.keys import split_bucket
 
 
@@ -26,6 +26,11 @@ def time_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return local_frame(spark, rows, "table_name string, column_name string, position int, is_first boolean")
 
 
+def filter_missing(df: DataFrame, column: str, nan_is_missing: bool = True) -> DataFrame:
+    """Rows whose ``column`` is NULL, or NaN when it is floating point and ``nan_is_missing``."""
+    return df.where(missing(df, column, nan_is_missing))
+
+
 def pad_columns(df: DataFrame) -> DataFrame:
     """Add stand-in constants so two-column analyses can run on any table.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablescope.operators import features as feat
 from tablescope.sources.tables import read_table
@@ -17,8 +16,7 @@ FEATURES = ["feature1", "feature2"]
 
 def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples whose value is NULL or NaN, all columns unchanged."""
-    samples = read_table(spark, data_dir, "samples")
-    return samples.where(F.col("value").isNull() | F.isnan("value"))
+    return feat.filter_missing(read_table(spark, data_dir, "samples"), "value")
 
 
 def pad_columns(spark: SparkSession, data_dir: str) -> DataFrame:
