@@ -78,3 +78,18 @@ def test_run_job_feeds_the_run_summary(spark, sf):
     import pytest
     with pytest.raises(ValueError):
         pipelines.run_job(samples, "all")
+
+
+def test_job_results_round_trip_through_the_store(spark, sf, scratch):
+    from tablescope.operators import results
+    from tablescope.sources.sinks import ResultsStore
+    samples = spark.read.parquet(f"{sf}/samples.parquet")
+    store = ResultsStore(spark, f"{scratch}/results")
+    store.write(pipelines.run_job(samples, "stats", run_id="a"))
+    store.write(pipelines.run_job(samples, "ml", "time_series_aggregation", run_id="b"))
+    store.write(pipelines.run_job(samples, "ml", "linear_regression", run_id="a"))
+    stored = store.read()
+    summary = {r.run_id: r for r in results.results_summary(stored).collect()}
+    assert list(summary["a"].analyses_run) == ["linear_regression"] and summary["a"].rows is None
+    assert list(summary["b"].analyses_run) == ["time_series_aggregation"]
+    assert store.descriptive_stats("a").count() == 0 and store.ml_results("b").count() > 0
