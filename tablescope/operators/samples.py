@@ -16,8 +16,12 @@ DAY_SECONDS = 86400
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """later - earlier in seconds, with the microsecond fraction."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1e6)
+    """later - earlier in seconds, with the microsecond fraction.
+
+    For zone-less timestamps this is the wall-clock difference, whatever the
+    session time zone (no daylight-saving shifts creep in).
+    """
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
 
 
 def first_arrivals(df: DataFrame, key: str = "sample_id", arrival: str = "ingested_at") -> DataFrame:

@@ -142,3 +142,19 @@ def test_outliers_against_their_fences(spark, sf):
             window = vals[max(0, rank - 2 - n // 10000):rank + 1 + n // 10000]
             assert q in window
         assert g.outliers == sum(1 for v in vals if v < g.low_fence or v > g.high_fence)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (plans.late_samples, plans.LATE_SAMPLES_SQL),
+    (plans.expired_uploads, plans.EXPIRED_UPLOADS_SQL),
+    (plans.job_durations, plans.JOB_DURATIONS_SQL),
+    (plans.job_queue_latency, plans.JOB_QUEUE_LATENCY_SQL),
+    (plans.sample_quality_by_file, plans.SAMPLE_QUALITY_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_wall_clock_results_ignore_the_session_time_zone(spark, sf, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, sf), duck(sf, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
