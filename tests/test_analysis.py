@@ -165,3 +165,10 @@ def test_fixture_baskets(spark):
     assert sets == {("a",): 3, ("b",): 2, ("c",): 2, ("a", "b"): 2}
     rules = {(tuple(r.antecedent), r.consequent[0]): r for r in pat.association_rules(baskets, 0.5, 0.5).collect()}
     assert rules[(("b",), "a")].confidence == 1.0 and math.isclose(rules[(("b",), "a")].lift, 4 / 3)
+
+
+def test_constant_test_labels_give_null_r2(spark):
+    rows = [(i, 5.0, float(i % 7), float(i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "sample_id long, label double, feature1 double, feature2 double")
+    r = reg.decision_tree_regression(df).collect()[0]
+    assert r.r2 is None and r.rmse == 0.0
