@@ -52,3 +52,13 @@ def analysis_runtime(results: DataFrame) -> DataFrame:
     return timed.groupBy("analysis").agg(
         F.count_distinct("run_id").alias("runs"), F.sum("value").alias("total_seconds"),
         F.avg("value").alias("mean_seconds"), F.max("value").alias("max_seconds"))
+
+
+def metric_trend_weekly(results: DataFrame) -> DataFrame:
+    """Per analysis, metric and week (Monday of written_at): runs, mean and spread of
+    the current numeric results, NaN and NULL values left out."""
+    cur = current_results(results).where(F.col("metric").isNotNull() & F.col("value").isNotNull()
+                                         & ~F.isnan("value"))
+    return cur.groupBy("analysis", "metric", F.trunc(F.to_date("written_at"), "week").alias("week_start")).agg(
+        F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("values"),
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))

@@ -101,6 +101,11 @@ def analysis_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return resops.analysis_runtime(read_table(spark, data_dir, "run_results"))
 
 
+def metric_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean and spread of every analysis metric over the current stored results."""
+    return resops.metric_trend_weekly(read_table(spark, data_dir, "run_results"))
+
+
 def algorithm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs requesting each analysis, names normalised, with unknown names flagged."""
     return jobops.algorithm_usage(read_table(spark, data_dir, "jobs"))
@@ -307,3 +312,11 @@ FROM ({CURRENT_RESULTS_SQL})
 WHERE metric = 'execution_time' AND value IS NOT NULL AND NOT isnan(value)
 GROUP BY analysis
 """
+
+METRIC_TREND_WEEKLY_SQL = f"""
+SELECT analysis, metric, CAST(date_trunc('week', written_at) AS DATE) AS week_start,
+       count(DISTINCT run_id) AS runs, count(*) AS "values", avg(value) AS mean, stddev_samp(value) AS stddev
+FROM ({CURRENT_RESULTS_SQL})
+WHERE metric IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,7 @@ CASES = [
     (plans.export_results_json, plans.EXPORT_JSON_SQL),
     (plans.job_queue_latency, plans.JOB_QUEUE_LATENCY_SQL),
     (plans.analysis_runtime, plans.ANALYSIS_RUNTIME_SQL),
+    (plans.metric_trend_weekly, plans.METRIC_TREND_WEEKLY_SQL),
 ]
 
 
