@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tablescope.functions.keys import ADMITTED_EXTENSIONS, MAX_UPLOAD_BYTES, extension
 from tablescope.operators.samples import seconds_between
@@ -38,8 +39,8 @@ def append_new(decisions: DataFrame, path: str, key: str = "file_id") -> None:
     spark = decisions.sparkSession
     try:
         existing = spark.read.parquet(path).select(key)
-    except Exception:  # no table yet
-        existing = None
+    except AnalysisException:
+        existing = None  # no table yet
     fresh = decisions if existing is None else decisions.join(existing, key, "left_anti")
     fresh.write.mode("append").parquet(path)
 
