@@ -80,8 +80,9 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
         else:
             # New: first seen after the mark, or at the mark by a sample not seen there before.
             later = rows.where(F.col("first_at") > F.lit(prev))
-            tied = (rows.where(F.col("first_at") == F.lit(prev))
-                        .join(F.broadcast(edge_ids), "sample_id", "left_anti"))
+            # Usually a handful of ids, but a loader that stamps a whole file with
+            # one arrival time makes it large; adaptive execution picks the join.
+            tied = rows.where(F.col("first_at") == F.lit(prev)).join(edge_ids, "sample_id", "left_anti")
             new = later.unionByName(tied)
         partial = new.groupBy(F.to_date("ts").alias("date")).agg(
             F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
