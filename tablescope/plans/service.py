@@ -56,9 +56,16 @@ def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upl.orphan_files(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "file_blobs"))
 
 
+AS_OF_SETTING = "tablescope.expired_uploads.as_of"
+
+
 def expired_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads more than seven days older than the newest upload in the table."""
+    """Uploads more than seven days old at a moment: the session setting
+    ``tablescope.expired_uploads.as_of`` (a timestamp) if given, else the newest upload."""
     uploads = read_table(spark, data_dir, "uploads")
+    given = spark.conf.get(AS_OF_SETTING, None)
+    if given:
+        return upl.expired_uploads(uploads, F.lit(given).cast("timestamp_ntz"))
     as_of = F.broadcast(uploads.agg(F.max("upload_time").alias("__as_of")))
     return upl.expired_uploads(uploads.crossJoin(as_of), F.col("__as_of"))
 

@@ -159,3 +159,15 @@ def test_wall_clock_results_ignore_the_session_time_zone(spark, sf, job, sql):
         assert_same(job(spark, sf), duck(sf, sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_expired_uploads_at_a_given_moment(spark, sf):
+    spark.conf.set(plans.AS_OF_SETTING, "2024-07-01 00:00:00")
+    try:
+        got = plans.expired_uploads(spark, sf).collect()
+    finally:
+        spark.conf.unset(plans.AS_OF_SETTING)
+    cols, want = duck(sf, "SELECT file_id, path, upload_time, "
+                          "(epoch_us(TIMESTAMP '2024-07-01') - epoch_us(upload_time)) / 86400e6 AS age_days "
+                          "FROM uploads WHERE upload_time < TIMESTAMP '2024-07-01' - INTERVAL 7 DAY")
+    assert sorted((r.file_id, round(r.age_days, 6)) for r in got) == sorted((w[0], round(w[3], 6)) for w in want)
