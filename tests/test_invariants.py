@@ -69,3 +69,35 @@ def test_exact_profile_survives_repartition(spark, sf):
     a = sorted(prof.categorical_stats(df).collect())
     b = sorted(prof.categorical_stats(df.repartition(5)).collect())
     assert a == b
+
+
+rows_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)),
+                                   st.one_of(st.none(), st.just(float("nan")), st.integers(-3, 3).map(float))),
+                         min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(rows_strategy)
+def test_daily_rollup_matches_plain_python(spark, rows):
+    import datetime
+    from tablescope.operators import timeseries as ts
+    base = datetime.datetime(2024, 2, 27, 13, 0)
+    data = [(None if d is None else base + datetime.timedelta(days=d, hours=d * 5), v) for d, v in rows]
+    df = spark.createDataFrame(data, "timestamp timestamp_ntz, value double")
+    got = {r.date: r for r in ts.rollup(df).collect()}
+    groups = {}
+    for t, v in data:
+        groups.setdefault(None if t is None else t.date(), []).append(v)
+    assert set(got) == set(groups)
+    for day, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        r = got[day]
+        assert r["count"] == len(present)
+        if not present:
+            assert r["sum"] is None and r["max"] is None
+        elif any(math.isnan(v) for v in present):
+            assert math.isnan(r["sum"]) and math.isnan(r["max"])
+            finite = [v for v in present if not math.isnan(v)]
+            assert (r["min"] == min(finite)) if finite else math.isnan(r["min"])
+        else:
+            assert r["sum"] == sum(present) and r["min"] == min(present) and r["max"] == max(present)
