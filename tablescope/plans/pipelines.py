@@ -122,11 +122,11 @@ def _clusters(points, run_id, name, k, max_iter, dims=("p0", "p1")):
     centers = clu.fit_centers(points, dims, k=k, seed=42, max_iter=max_iter)
     table = clu.cluster_table(points, dims, centers).withColumn("center_json", F.to_json("center"))
     per = to_long(table, run_id, "ml_results", name, ["size", "sum_sq"], F.col("cluster"), ["center_json"])
-    sil = clu.silhouette(points, dims, centers)
     totals = table.agg(F.count(F.lit(1)).alias("num_clusters"), F.sum("size").alias("num_samples"),
-                       F.sum("sum_sq").alias("wcss")).crossJoin(sil)
-    return per.unionByName(to_long(totals, run_id, "ml_results", name,
-                                   ["num_clusters", "num_samples", "wcss", "silhouette"]))
+                       F.sum("sum_sq").alias("wcss"))
+    sil = clu.silhouette(points, dims, centers)
+    return (per.unionByName(to_long(totals, run_id, "ml_results", name, ["num_clusters", "num_samples", "wcss"]))
+               .unionByName(to_long(sil, run_id, "ml_results", name, ["silhouette"])))
 
 
 def _kmeans_scaled(df, run_id, label, features):

@@ -66,8 +66,9 @@ def expired_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     given = spark.conf.get(AS_OF_SETTING, None)
     if given:
         return upl.expired_uploads(uploads, F.lit(given).cast("timestamp_ntz"))
-    as_of = F.broadcast(uploads.agg(F.max("upload_time").alias("__as_of")))
-    return upl.expired_uploads(uploads.crossJoin(as_of), F.col("__as_of"))
+    # The newest upload time comes back as text so no session time zone touches it.
+    newest = uploads.agg(F.date_format(F.max("upload_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()[0][0]
+    return upl.expired_uploads(uploads, F.lit(newest).cast("timestamp_ntz"))
 
 
 def upload_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:

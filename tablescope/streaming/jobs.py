@@ -47,10 +47,12 @@ def _high_water(spark: SparkSession, table: str, batch_id: int):
     if batch_id == 0:
         return None, None
     marks = latest(spark.read.parquet(f"{table}/marks").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
-    prev = marks.agg(F.max("high_water")).collect()[0][0]
-    if prev is None:
+    # Carried as text and cast back, so no session time zone shifts the instant.
+    text = marks.agg(F.date_format(F.max("high_water"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()[0][0]
+    if text is None:
         return None, None
-    at_mark = marks.where(F.col("high_water") == F.lit(prev)).select("batch_id")
+    prev = F.lit(text).cast("timestamp_ntz")
+    at_mark = marks.where(F.col("high_water") == prev).select("batch_id")
     edges = latest(spark.read.parquet(f"{table}/edges").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
     return prev, edges.join(at_mark, "batch_id", "left_semi").select("sample_id")
 
@@ -79,10 +81,10 @@ def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
             new = rows
         else:
             # New: first seen after the mark, or at the mark by a sample not seen there before.
-            later = rows.where(F.col("first_at") > F.lit(prev))
+            later = rows.where(F.col("first_at") > prev)
             # Usually a handful of ids, but a loader that stamps a whole file with
             # one arrival time makes it large; adaptive execution picks the join.
-            tied = rows.where(F.col("first_at") == F.lit(prev)).join(edge_ids, "sample_id", "left_anti")
+            tied = rows.where(F.col("first_at") == prev).join(edge_ids, "sample_id", "left_anti")
             new = later.unionByName(tied)
         partial = new.groupBy(F.to_date("ts").alias("date")).agg(
             F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))

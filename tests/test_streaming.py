@@ -112,3 +112,19 @@ def test_sample_quality_survives_restart(spark, sf, scratch):
         sj.start_sample_quality(spark.readStream.schema(schema).parquet(inbox), table, ck).awaitTermination()
     uploads = spark.read.parquet(f"{sf}/uploads.parquet")
     assert_same(sj.read_sample_quality(spark, table, uploads), duck(sf, streams.STREAM_SAMPLE_QUALITY_SQL))
+
+
+def test_daily_rollup_restart_in_another_time_zone(spark, sf, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        inbox = os.path.join(scratch, "inbox")
+        chunks = _split(f"{sf}/samples.parquet", inbox, "samples", 2, "ingested_at")
+        schema = spark.read.parquet(f"{sf}/samples.parquet").schema
+        table, ck = os.path.join(scratch, "daily"), os.path.join(scratch, "ck")
+        for i, chunk in enumerate(chunks + [chunks[0]]):
+            pq.write_table(chunk, os.path.join(inbox, f"part{i}.parquet"))
+            sj.start_daily_rollup(spark.readStream.schema(schema).parquet(inbox), table, ck).awaitTermination()
+        assert_same(sj.read_daily_rollup(spark, table), duck(sf, DEDUP_DAILY_SQL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
