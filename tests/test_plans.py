@@ -47,3 +47,11 @@ def test_stored_file_listing_never_reads_contents(spark, sf):
 def test_no_python_in_relational_jobs(spark, sf, job):
     plan = _plan(job(spark, sf))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPandas|FlatMapGroupsInPandas", plan)
+
+
+@pytest.mark.parametrize("job", [service.expired_uploads, service.sample_quality_by_file, service.results_summary,
+                                 service.jobs_per_file, service.orphan_files, service.value_outliers_per_file,
+                                 profiling.top_values, profiling.categorical_stats, features.scale_features])
+def test_no_pairwise_joins(spark, sf, job):
+    plan = _plan(job(spark, sf))
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
