@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,3 +99,47 @@ def components(links: DataFrame) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+
+
+def document_key(id_col: str = "doc_id", text_col: str = "text") -> F.Column:
+    """A name for a row that outlives its place in a table: a digest of id and text, NULLs included."""
+    return F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("null")), F.lit(":"),
+                          F.coalesce(F.col(text_col), F.lit(""))))
+
+
+class WordHasher:
+    """64-bit hashes of words, computed once per distinct word; ``clean`` maps a word to what is hashed,
+    and words cleaned to nothing are left out."""
+
+    def __init__(self, clean=None, limit: int = 500_000):
+        self.clean, self.limit, self.memo = clean, limit, {}
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        if len(self.memo) > self.limit:
+            self.memo.clear()
+        for word in {w for w in words if w not in self.memo}:
+            kept = self.clean(word) if self.clean else word
+            self.memo[word] = (xxhash.xxh64_intdigest(kept) or 1) if kept else 0
+        hashes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
+        return hashes[hashes != 0]
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Karp-Rabin hashes of all runs of ``length`` word hashes, in constant time per run and doubling step."""
+    if len(hashes) < length:
+        return np.empty(0, np.uint64)
+    factor, total, done = 0x9E3779B97F4A7C15, None, 0
+    power, width = hashes, 1
+    while True:  # runs of 1, 2, 4, ... words, put together by the binary digits of length
+        if length & width:
+            if total is None:
+                total = power
+            else:
+                size = len(power) - done
+                total = total[:size] * np.uint64(pow(factor, width, 2 ** 64)) + power[done:]
+            done += width
+        if width * 2 > length:
+            return total[:len(hashes) - length + 1]
+        size = len(power) - width
+        power = power[:size] * np.uint64(pow(factor, width, 2 ** 64)) + power[width:]
+        width *= 2

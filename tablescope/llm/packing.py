@@ -46,7 +46,7 @@ class WordEncoder:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        new = list({w for words in split for w in words} - self.memo.keys())
+        new = list({w for words in split for w in words if w not in self.memo})
         for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.memo[word] = np.array(got.ids, self.dtype).tobytes()
         return [np.frombuffer(b"".join(map(self.memo.__getitem__, words)), self.dtype) for words in split]
