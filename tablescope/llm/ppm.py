@@ -57,7 +57,8 @@ class Level:
     shorter: np.ndarray    # occurrences of the same symbols after the context without its first byte
 
 
-def _find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code stands in a sorted table, and whether it is there."""
     if not len(table):
         return np.zeros(len(codes), int), np.zeros(len(codes), bool)
     at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
@@ -77,7 +78,7 @@ class Trie:
             sums = (lambda x: np.add.reduceat(x, first) if len(x) else x)
             shorter = np.zeros(len(grams))
             if order:
-                at, known = _find(self.levels[-1].grams, lowest_bytes(grams, order))
+                at, known = find(self.levels[-1].grams, lowest_bytes(grams, order))
                 shorter[known] = self.levels[-1].counts[at[known]]
             self.levels.append(Level(grams, counts, contexts, sums(counts), sums(np.ones(len(grams))), sums(shorter)))
 
@@ -94,12 +95,12 @@ class Trie:
             level, grams = self.levels[order], lowest_bytes(codes, order + 1)
             if not len(level.grams):
                 continue
-            context, known = _find(level.contexts, grams >> np.uint64(8))
+            context, known = find(level.contexts, grams >> np.uint64(8))
             live = np.flatnonzero(open_ & known)
             context = context[live]
             symbols = level.symbols[context] - gone_symbols[live]
             space = level.total[context] - gone_total[live]
-            gram, seen = _find(level.grams, grams[live])
+            gram, seen = find(level.grams, grams[live])
             choice = np.where(seen, level.counts[gram] - 0.5, symbols / 2)
             useful = symbols > 0  # with all symbols excluded, the escape is certain
             result[live[useful]] += np.log10(choice[useful] / space[useful])
@@ -243,7 +244,7 @@ def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_
             split, texts = zip(*map(normalized, text_bytes(batch.column(2))))
             new = list({w for ws in split for w in ws if w not in memo})
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
-            at, known = _find(words, hashes)
+            at, known = find(words, hashes)
             memo.update(zip(new, np.where(known, numbers[at] if len(numbers) else 0, 0).tolist()))
             sums, seen, rare = [], [], []
             for ws in split:
