@@ -82,30 +82,40 @@ def hash_thresholds(docs: DataFrame, sources: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", "copies", "threshold")
 
 
+def _hash(id_col: str, text_col: str) -> F.Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))), 64 - HASH_BITS)
+
+
+def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of ``sources`` and, by ``hash``, the number of copies to rows with a ``source``."""
+    sources = sources.withColumnRenamed("source", "~source").withColumnRenamed("copies", "~copies")
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("~source"))).withColumn(
+        "copies", F.col("~copies") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, max_repeats: float = 2,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Plan how often each document enters the mix: the columns of ``docs`` but its text under
-    ``doc``, plus size, source_size, target and copies.
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+    """Plan a mix: one row (id, size, source_size, target, copies) per document, and one per source.
 
     Sizes are words (NULL text: 0).  The choice depends on a hash of id and text alone, so reruns
     agree and a larger budget keeps all that a smaller one took.  Rows with equal id and text are
     taken together.  A NULL source is a source of its own; an empty table gives an empty plan.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = staged(docs.select(
-        F.struct(*[c for c in docs.columns if c != text_col]).alias("doc"), F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), text), 64 - HASH_BITS).alias("hash")), "mix-documents")
+    rows = staged(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                              word_count(F.col(text_col)).alias("size"), _hash(id_col, text_col).alias("hash")), "mix-documents")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = hash_thresholds(rows.select("source", "size", "hash"),
-                           source_targets(sizes, weights, budget, max_repeats))
-    plan = plan.withColumnRenamed("source", "s")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc", "size", "source_size", "target",
-        (F.col("copies") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)).alias("copies"))
+    sources = hash_thresholds(rows.select("source", "size", "hash"), source_targets(sizes, weights, budget, max_repeats))
+    return _with_copies(rows, sources).select("id", "size", "source_size", "target", "copies"), sources
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` (doc_id, text, source and any other columns) with each row as often as the mix takes it."""
+    _, sources = mix(docs, **options)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source"), _hash("doc_id", "text").alias("hash"))
+    return _with_copies(rows, sources).select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that a mix of 1.5 times the corpus takes, with source weights 5, 2, 1 in turn."""
-    plan = mix(read_documents(spark, data_dir).select("doc_id", "text", "source"))
-    return plan.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    plan, _ = mix(read_documents(spark, data_dir))
+    return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -159,14 +159,18 @@ def gram_counts(texts: DataFrame, order: int) -> DataFrame:
     return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Count words over a one-column table of texts: (word as XXH64, n), combined in the tasks."""
+def word_counts(texts: DataFrame, least: int = 1) -> DataFrame:
+    """Count words over a one-column table of texts: (word as XXH64, n), combined in the tasks.
+
+    With ``least`` above 1, a task leaves out words it has seen less often: close counts of frequent words.
+    """
     def run(batches):
         counts: dict[bytes, int] = {}
 
         def rows():
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+            kept = [w for w, n in counts.items() if n >= least]
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, kept), np.uint64, len(kept)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array([counts[w] for w in kept], pa.int64())], ["word", "n"])
 
         for batch in small_batches(batches, 1000):
             for text in text_bytes(batch.column(0)):

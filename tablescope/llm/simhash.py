@@ -8,7 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import components, local_components, read_documents, small_batches, staged, text_bytes
+from tablescope.llm.common import (
+    components, document_key, local_components, read_documents, small_batches, staged, text_bytes)
 
 SEED = 42
 STEP = 4          # bits the walk goes down at a time
@@ -35,14 +36,16 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """One row (id, fp) per document; fp is the SimHash as a signed 64-bit integer."""
+    """One row (id, key, fp) per document: ``document_key`` and the SimHash as a signed 64-bit integer."""
     def run(batches):
         for batch in small_batches(batches):
-            prints = np.array([simhash(t, shingle) for t in text_bytes(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fp"])
+            prints = np.array([simhash(t, shingle) for t in text_bytes(batch.column(2))], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                                             ["id", "key", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, fp long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), document_key(id_col, text_col).alias("key"),
+                       F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id long, key string, fp long")
 
 
 def _node(fp, depth: int) -> F.Column:
@@ -115,7 +118,7 @@ def _small_nodes(prints: DataFrame, depth: int, node_size: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_bits: int = 2) -> DataFrame:
-    """One row (id, fp, component) per document.
+    """One row (id, key, fp, root, component) per document; ``root`` is one fingerprint of its group.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked; ``component`` is the
     smallest id reachable over links.  NULL and empty texts have fingerprint 0 and are linked like any
@@ -128,8 +131,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     names = named.groupBy("root").agg(F.min("first").alias("component"))
-    classes = staged(named.join(names, "root").select("fp", "component"), "fingerprint-classes")
-    return rows.join(classes, "fp").select("id", "fp", "component")
+    classes = staged(named.join(names, "root").select("fp", "root", "component"), "fingerprint-classes")
+    return rows.join(classes, "fp").select("id", "key", "fp", "root", "component")
+
+
+def first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each near-duplicate group: that with the
+    smallest id (NULL first), one of them if rows repeat."""
+    found = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
+    keys = found.groupBy("root", "id", "key").agg(F.count("*").alias("copies"))
+    kept = staged(keys.groupBy("root").agg(F.min(F.struct("id", "key", "copies")).alias("k")).select("k.key", "k.copies"),
+                  "kept-documents").withColumnRenamed("key", "~key")
+    keyed = docs.withColumn("~key", document_key())
+    single = keyed.join(kept.filter("copies = 1").select("~key"), "~key", "left_semi")
+    repeated = keyed.join(kept.filter("copies > 1").select("~key"), "~key", "left_semi").dropDuplicates(["~key"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
