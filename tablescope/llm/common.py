@@ -117,7 +117,7 @@ class WordHasher:
     def __call__(self, words: list[bytes]) -> np.ndarray:
         if len(self.memo) > self.limit:
             self.memo.clear()
-        for word in {w for w in words if w not in self.memo}:
+        for word in set(words).difference(self.memo):
             kept = self.clean(word) if self.clean else word
             self.memo[word] = (xxhash.xxh64_intdigest(kept) or 1) if kept else 0
         hashes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))

@@ -40,7 +40,7 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
             rows = []
             for row, text in enumerate(text_bytes(batch.column(2))):
                 split = [line.split() for line in text.lower().split(b"\n")]
-                new = list({w for line in split for w in line if w not in memo})
+                new = list(set().union(*split).difference(memo))
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))
                 at, frequent = find(words, hashes.view(np.int64))
                 # Rarity above, hash below: sorting these numbers orders words by rarity.

@@ -20,36 +20,69 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablescope.llm.common import read_documents, small_batches, staged
+from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
 from tablescope.session import work_path
 
 END_ID = 2
 SEQUENCE = 2048   # tokens of a sequence
 ROWS = 256        # sequences of a batch
 MEMO_WORDS = 400_000  # encoded words a task remembers at a time
+SEPARATOR = "\0"
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # no apostrophe: tokenizers keep endings such as 's together
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that splits at white space and drops it.
+    """Encodes texts with a tokenizer that ignores case, drops white space and parts words from punctuation.
 
-    For such a tokenizer a text's ids are those of its words in turn, so each distinct word is
-    encoded once.  Texts are cut at spaces and newlines only, which every such tokenizer splits at.
+    For such a tokenizer a text's ids are those of its words in turn, and those of a word are those of
+    its stem and of the punctuation after it.  So each distinct piece is encoded once, many in one call
+    with a separator between them that has an id of its own.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memo: dict[str, bytes] = {}
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 65536 else "<u4")
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self.memo: dict[bytes, bytes] = {}
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
+        self.separator, = self._ids(SEPARATOR)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        alone = [p for p in pieces if SEPARATOR.encode() in p]
+        self.memo.update((p, np.array(self._ids(p.decode()), self.dtype).tobytes()) for p in alone)
+        pieces = [p for p in pieces if p not in self.memo]
+        joint = f" {SEPARATOR} ".encode()
+        groups = [pieces[i:i + 50] for i in range(0, len(pieces), 50)]
+        joined = [joint.join(g).decode() for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            edges = np.flatnonzero(ids == self.separator).tolist()
+            data, width = ids.tobytes(), ids.itemsize
+            for piece, a, b in zip(group, [0, *(e + 1 for e in edges)], [*edges, len(ids)]):
+                self.memo[piece] = data[a * width:b * width]
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        lowered = [t.lower() for t in texts]
+        # Special tokens written out in a text count only in their own case, so such a text is encoded as it is.
+        special = {i for i, t in enumerate(lowered) if any(s in t for s in self.special)}
+        split = [[] if i in special else t.split() for i, t in enumerate(lowered)]
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        new = list({w for words in split for w in words if w not in self.memo})
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memo[word] = np.array(got.ids, self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.memo.__getitem__, words)), self.dtype) for words in split]
+        whole, parted = set(), {}
+        for word in set().union(*split).difference(self.memo):
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and stem[-1:].isalnum():
+                parted[word] = stem, word[len(stem):]
+            else:
+                whole.add(word)
+        whole.update(p for pair in parted.values() for p in pair if p not in self.memo)
+        self._learn(list(whole))
+        for word, (stem, end) in parted.items():
+            self.memo[word] = self.memo[stem] + self.memo[end]
+        return [np.array(self._ids(texts[i].decode()), self.dtype) if i in special else
+                np.frombuffer(b"".join(map(self.memo.__getitem__, words)), self.dtype) for i, words in enumerate(split)]
 
 
 def schema(dtype, length: int) -> pa.Schema:
@@ -150,8 +183,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
                 system.create_dir(os.path.dirname(name), recursive=True)
                 sink = system.open_output_stream(name)
                 writer = SequenceWriter(sink, encode.dtype, length, rows)
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(list(text_bytes(batch.column(1))))):
                 writer.add(doc_id, np.concatenate([ids, end]))
         if writer is not None:
             writer.close()

@@ -246,7 +246,7 @@ def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_
             if not batch.num_rows:
                 continue
             split, texts = zip(*map(normalized, text_bytes(batch.column(2))))
-            new = list({w for ws in split for w in ws if w not in memo})
+            new = list(set().union(*split).difference(memo))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
             at, known = find(words, hashes)
             memo.update(zip(new, np.where(known, numbers[at] if len(numbers) else 0, 0).tolist()))
