@@ -26,7 +26,7 @@ from tablescope.session import work_path
 END_ID = 2
 SEQUENCE = 2048   # tokens of a sequence
 ROWS = 256        # sequences of a batch
-MEMO_WORDS = 400_000  # encoded words a task remembers at a time
+MEMO_WORDS = 150_000  # encoded words a task remembers at a time
 SEPARATOR = "\0"
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # no apostrophe: tokenizers keep endings such as 's together
 
@@ -40,6 +40,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy; threads cost memory
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
