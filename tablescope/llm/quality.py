@@ -116,9 +116,11 @@ def judge(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED, q
     pick = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(3))
     good = trusted.select("doc_id").filter("doc_id IS NOT NULL").distinct()
     learn = staged(good.filter(pick < 2).orderBy(F.xxhash64("doc_id")).limit(max_trusted), "trusted-documents")
-    model = train(docs.join(learn, "doc_id", "left_semi").select("text"))
+    model = train(docs.join(F.broadcast(learn), "doc_id", "left_semi").select("text"))  # max_trusted ids at most
     scored = staged(costs(docs.select(document_key().alias("key"), "lang", "text"), model), "perplexities")
-    keys = docs.join(good.join(learn, "doc_id", "left_anti"), "doc_id", "left_semi").select(document_key().alias("key"))
+    # Only ids and keys are joined, never texts.
+    keys = docs.select("doc_id", document_key().alias("key")).join(
+        good.join(learn, "doc_id", "left_anti"), "doc_id", "left_semi").select("key")
     known = staged(scored.join(keys, "key", "left_semi"), "trusted-perplexities")
     average = known.agg(F.sum("cost") / F.sum("size")).first()[0] or 0.0
     perplexity = F.pow(F.lit(10.0), (F.col("cost") + STEADY * average) / (F.col("size") + STEADY))
