@@ -30,7 +30,8 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
     empty for sets so small that only equal ones are similar.  Words outside the table of frequent words
     come first, by hash; any one order of all words gives the same result, rarity makes it fast.
     """
-    table = most_frequent(word_counts(docs.select("text"), least=2), max_words).toArrow().sort_by("word")
+    counts = staged(word_counts(docs.select("text"), least=2), "line-words")
+    table = most_frequent(counts, max_words).toArrow().sort_by("word")
     shared = docs.sparkSession.sparkContext.broadcast((table.column("word").to_numpy(), table.column("n").to_numpy()))
 
     def run(batches):
