@@ -53,7 +53,8 @@ def hash_thresholds(docs: DataFrame, sources: DataFrame) -> DataFrame:
     start = sources.withColumn("copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                                .otherwise(0).cast("long"))
     state = staged(start.withColumn("left", F.col("target") - F.col("copies") * F.col("source_size"))
-                   .withColumn("prefix", F.lit(0).cast("long")).withColumn("threshold", F.lit(None).cast("long")),
+                   .withColumn("prefix", F.lit(0).cast("long"))
+                   .withColumn("threshold", F.when(F.col("left") <= 0, F.lit(0).cast("long"))),
                    "mix-level")
     for depth in range(BUCKET_BITS, HASH_BITS + 1, BUCKET_BITS):
         bits_left = HASH_BITS - depth
