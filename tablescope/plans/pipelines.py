@@ -266,7 +266,7 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
         parts += skipped("kmeans_clustering", "needs two numeric columns")
         parts += skipped("ridge_regression", "needs two numeric columns")
 
-    if len(strs) >= 2 and rows >= min_rows:
+    if len(strs) >= 2 and rows:
         baskets = feat.baskets_from_columns(df, strs[:2])
 
         def patterns():
@@ -282,7 +282,7 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
                                          ["confidence", "lift", "support"], item)))
         tasks.append((spark, run_id, "ml_results", "frequent_itemsets", patterns))
     else:
-        parts += skipped("frequent_itemsets", "needs two string columns and enough rows")
+        parts += skipped("frequent_itemsets", "needs two string columns and a row")
 
     if times and nums:
         tasks.append((spark, run_id, "ml_results", "time_rollup", lambda: to_long(

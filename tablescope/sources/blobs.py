@@ -168,7 +168,8 @@ def scan_parquet(blobs: DataFrame) -> DataFrame:
             if name in table.column_names:
                 target = pa.timestamp("us") if name == "timestamp" else pa.float64()
                 try:
-                    cols[name] = table.column(name).cast(target).to_pylist()
+                    # The nearest value of the target type, where it cannot hold one exactly.
+                    cols[name] = table.column(name).cast(target, safe=False).to_pylist()
                 except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
                     cols[name] = [None] * table.num_rows
             else:

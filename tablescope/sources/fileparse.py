@@ -83,7 +83,10 @@ def _reject_constant(name):
 
 
 def _loads(text: str):
-    return json.loads(text, parse_constant=_reject_constant)
+    try:
+        return json.loads(text, parse_constant=_reject_constant)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
 
 
 def json_documents(text: str):
@@ -115,11 +118,15 @@ def json_documents(text: str):
 
 
 def _number(v):
-    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    try:
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    except OverflowError:  # an integer beyond the range of doubles
+        return None
 
 
 def _string(v):
-    return v if isinstance(v, str) else None
+    # Half of a surrogate pair is no character; it becomes the replacement character.
+    return v.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(v, str) else None
 
 
 def json_rows(path: str, data: bytes):
@@ -300,19 +307,18 @@ def pdf_pages(data: bytes, max_pages: int = 5):
     trees = [k for k, o in objects.items() if re.search(rb"/Type\s*/Pages\b", o)]
     root = next((k for k in trees if not re.search(rb"/Parent\b", objects[k])), trees[0] if trees else None)
 
-    def walk(obj_id, depth=0):
+    waiting, seen = [root], set()  # a broken tree may lead back to itself
+    while waiting:
+        obj_id = waiting.pop()
         body = objects.get(obj_id)
-        if body is None or depth > 20:
-            return
+        if body is None or obj_id in seen:
+            continue
+        seen.add(obj_id)
         if re.search(rb"/Type\s*/Page\b", body):
             pages.append(obj_id)
-            return
+            continue
         kids = re.search(rb"/Kids\s*\[(.*?)\]", body, re.S)
-        for ref in _REF.findall(kids.group(1)) if kids else []:
-            walk(int(ref), depth + 1)
-
-    if root is not None:
-        walk(root)
+        waiting += [int(ref) for ref in reversed(_REF.findall(kids.group(1)))] if kids else []
     if not pages:
         pages = [k for k, v in sorted(objects.items()) if re.search(rb"/Type\s*/Page\b", v)]
     for page in pages[:max_pages]:
@@ -336,8 +342,11 @@ def pdf_pages(data: bytes, max_pages: int = 5):
 def pypdf_pages(data: bytes, max_pages: int = 5):
     """Page texts through pypdf, for PDFs beyond the built-in reader (fonts, encodings)."""
     import pypdf
-    reader = pypdf.PdfReader(io.BytesIO(bytes(data)))
-    for page in reader.pages[:max_pages]:
+    try:
+        pages = list(pypdf.PdfReader(io.BytesIO(bytes(data))).pages[:max_pages])
+    except Exception:  # a malformed file gives no pages and leaves the others alone
+        return
+    for page in pages:
         try:
             yield page.extract_text() or ""
         except Exception:

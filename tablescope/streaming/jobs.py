@@ -41,60 +41,35 @@ def first_arrivals_stream(samples: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_at"))
 
 
-def _high_water(spark: SparkSession, table: str, batch_id: int):
-    """Latest arrival time seen by the batches before ``batch_id`` (None for the first),
-    and the ids of samples that arrived at exactly that instant (a handful at most)."""
-    if batch_id == 0:
-        return None, None
-    marks = latest(spark.read.parquet(f"{table}/marks").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
-    # Carried as text and cast back, so no session time zone shifts the instant.
-    text = marks.agg(F.date_format(F.max("high_water"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()[0][0]
-    if text is None:
-        return None, None
-    prev = F.lit(text).cast("timestamp_ntz")
-    at_mark = marks.where(F.col("high_water") == prev).select("batch_id")
-    edges = latest(spark.read.parquet(f"{table}/edges").where(F.col("batch_id") < batch_id), "attempt", ["batch_id"])
-    return prev, edges.join(at_mark, "batch_id", "left_semi").select("sample_id")
+def _counted(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """Ids of the samples that the batches before ``batch_id`` have counted."""
+    seen = spark.read.parquet(f"{table}/seen").where(F.col("batch_id") < batch_id)
+    return latest(seen, "attempt", ["batch_id"]).select("sample_id")
 
 
 def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
                        trigger_once: bool = True) -> StreamingQuery:
     """Keep per-day statistics of samples up to date as they arrive, each sample counted once.
 
-    Samples arrive in ``ingested_at`` order, so a sample id whose first arrival is
-    later than everything the earlier batches saw is new in this batch; a repeat
-    is not.  Each batch writes mergeable per-day partials (sum, count, min, max)
-    of its new samples to ``<table>/partials/batch_id=<n>`` and its arrival
-    high-water mark to ``<table>/marks`` (with the ids that arrived at that very
-    instant in ``<table>/edges``, so a tie is not mistaken for a repeat), each
-    write in a new ``attempt=<id>``
-    folder; readers take each batch's newest attempt, so a replayed batch adds
-    the same rows once more without double counting.  Late rows count in their
-    own day.
+    A sample is new if no earlier batch has counted its id, whatever its arrival time says, so files may
+    come in any order.  Each batch writes mergeable per-day partials (sum, count, min, max) of its new
+    samples to ``<table>/partials/batch_id=<n>`` and their ids to ``<table>/seen``, each write in a new
+    ``attempt=<id>`` folder; readers take each batch's newest attempt, so a replayed batch adds the same
+    rows once more without double counting.  Late rows count in their own day.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev, edge_ids = _high_water(spark, table, batch_id)
-        rows = batch.select("sample_id", F.col("first.ingested_at").alias("first_at"),
-                            F.col("first.timestamp").alias("ts"), F.col("first.value").alias("v"), "last_at")
-        if prev is None:
-            new = rows
-        else:
-            # New: first seen after the mark, or at the mark by a sample not seen there before.
-            later = rows.where(F.col("first_at") > prev)
-            # Usually a handful of ids, but a loader that stamps a whole file with
-            # one arrival time makes it large; adaptive execution picks the join.
-            tied = rows.where(F.col("first_at") == prev).join(edge_ids, "sample_id", "left_anti")
-            new = later.unionByName(tied)
-        partial = new.groupBy(F.to_date("ts").alias("date")).agg(
-            F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
-        attempt = new_version()
-        partial.write.parquet(f"{table}/partials/batch_id={batch_id}/attempt={attempt}")
-        # More passes over this micro-batch only; its state version is fixed, so all passes agree.
-        mark = rows.agg(F.max("last_at").alias("high_water"))
-        mark.write.parquet(f"{table}/marks/batch_id={batch_id}/attempt={attempt}")
-        (rows.join(F.broadcast(mark), rows["last_at"] == mark["high_water"], "left_semi").select("sample_id")
-             .write.parquet(f"{table}/edges/batch_id={batch_id}/attempt={attempt}"))
+        # Written twice below; without this the stateful stage would run for each write.
+        rows = batch.select("sample_id", F.col("first.timestamp").alias("ts"), F.col("first.value").alias("v")).persist()
+        try:
+            new = rows.join(_counted(spark, table, batch_id), "sample_id", "left_anti") if batch_id else rows
+            partial = new.groupBy(F.to_date("ts").alias("date")).agg(
+                F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
+            attempt = new_version()
+            partial.write.parquet(f"{table}/partials/batch_id={batch_id}/attempt={attempt}")
+            new.select("sample_id").write.parquet(f"{table}/seen/batch_id={batch_id}/attempt={attempt}")
+        finally:
+            rows.unpersist()
 
     updates = first_arrivals_stream(samples).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(updates, checkpoint, trigger_once)

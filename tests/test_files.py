@@ -8,6 +8,7 @@ import pytest
 
 from tablescope.plans import files as plans
 from tablescope.sources import blobs as bl
+from tablescope.sources import fileparse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -208,3 +209,11 @@ def test_content_kinds_on_stored_files(spark, sf):
     rows = fplans.stored_file_kinds(spark, sf).collect()
     assert len(rows) == spark.read.parquet(f"{sf}/file_blobs.parquet").count()
     assert any(r.matches is False for r in rows) and any(r.matches for r in rows)
+
+
+def test_odd_json_values_stay_within_their_record():
+    # Deliberately odd JSON made for this test: half a surrogate pair, a huge integer, deep nesting.
+    lines = ['{"timestamp": "\\ud800x", "value": 1}', '{"value": 1' + "0" * 400 + "}", "[" * 100_000, '{"value": 2}']
+    rows = list(fileparse.json_rows("p", "\n".join(lines).encode()))
+    assert [(r[2], r[3], r[4]) for r in rows] == [(False, "�x", 1.0), (False, None, None), (True, None, None), (False, None, 2.0)]
+    assert fileparse.read_error("json", ("[" * 100_000).encode()) is not None

@@ -128,3 +128,16 @@ def test_daily_rollup_restart_in_another_time_zone(spark, sf, scratch):
         assert_same(sj.read_daily_rollup(spark, table), duck(sf, DEDUP_DAILY_SQL))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sample_that_arrives_behind_newer_files_counts(spark, scratch):
+    folder, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
+    for part, rows in enumerate([[(1, 1.0, "2024-01-05 10:00:00"), (2, 10.0, "2024-01-05 11:00:00")],
+                                 [(3, 100.0, "2024-01-04 09:00:00"), (1, 1.0, "2024-01-06 00:00:00")]]):
+        made = spark.createDataFrame(rows, "sample_id long, value double, at string").selectExpr(
+            "sample_id", "value", "timestamp_ntz'2024-01-03 00:00:00' AS timestamp", "cast(at AS timestamp_ntz) AS ingested_at")
+        made.coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(made.schema).parquet(folder)
+        sj.start_daily_rollup(stream, table, checkpoint).awaitTermination()
+    got = sj.read_daily_rollup(spark, table).collect()
+    assert [(r["sum"], r["count"]) for r in got] == [(111.0, 3)]
