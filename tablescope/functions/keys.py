@@ -34,11 +34,17 @@ def path_extension(path: Column) -> Column:
     return extension(file_name(path))
 
 
+def iso_timestamp(ts: Column) -> Column:
+    """YYYY-MM-DDTHH:MM:SS.ffffff, made from the timestamp's text: date_format would move zone-less
+    times that a clock change skips."""
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
 def iso_micros(ts: Column) -> Column:
     """YYYY-MM-DDTHH:MM:SS[.ffffff]: the fraction only when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    return F.regexp_replace(iso_timestamp(ts), r"\.000000$", "")
 
 
 def upload_file_id(name: Column, modified: Column) -> Column:

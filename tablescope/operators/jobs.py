@@ -10,14 +10,13 @@ updates that arrive late and out of order, gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tablescope.functions.frames import local_frame
 from tablescope.functions.columns import strip_space
 from tablescope.operators.samples import seconds_between
-from tablescope.sources.versions import latest, new_version
+from tablescope.sources.versions import new_version, read_if_written
 
 # Status rank: later stages rank higher; the three final statuses share the top rank.
 STATUS_RANK = {"submitted": 0, "pending": 1, "running": 2, "terminated": 3, "error": 3, "cancelled": 3}
@@ -101,32 +100,34 @@ class JobStateTable:
     """A job-state table keyed by job_id, kept as a sequence of commits.
 
     ``<path>/state/commit=<n>`` holds the whole merged state after merge ``n`` and
-    readers take the latest; ``<path>/applied/commit=<n>`` holds the digests of
-    the update rows merge ``n`` applied, so an update seen before is never counted
-    again.  Every write is a new ``attempt=<id>`` folder and nothing is deleted:
-    a merge that stops half-way leaves the last complete state current, and a
-    retry of the same commit ignores its own earlier output and adds a newer attempt.
+    ``<path>/applied/commit=<n>`` the digests of the update rows merge ``n`` applied,
+    so an update seen before is never counted again.  Every write is a new
+    ``attempt=<id>`` folder and nothing is deleted.  Once both are complete, one row in
+    ``<path>/commits`` names them; readers take only what is named there, so a merge
+    that stops half-way changes nothing and can be tried again.
     """
 
     def __init__(self, spark, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{part}")
-        except AnalysisException:
-            return None
+    def _commits(self) -> DataFrame | None:
+        return read_if_written(self.spark, f"{self.path}/commits")
+
+    def _newest(self) -> Row | None:
+        """The last finished merge: commit and attempt."""
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max(F.struct("commit", "attempt"))).first()[0]
 
     def latest_commit(self) -> int | None:
-        state = self._read("state")
-        return None if state is None else state.agg(F.max("commit")).collect()[0][0]
+        newest = self._newest()
+        return None if newest is None else newest.commit
 
     def state(self) -> DataFrame | None:
-        commit = self.latest_commit()
-        if commit is None:
+        newest = self._newest()
+        if newest is None:
             return None
-        return latest(self._read("state").where(F.col("commit") == commit).drop("commit"), "attempt")
+        return self.spark.read.parquet(f"{self.path}/state/commit={newest.commit}/attempt={newest.attempt}")
 
     def merge(self, jobs: DataFrame, updates: DataFrame, commit: int | None = None) -> int:
         """Apply a batch of updates; returns the commit written (or found, for a replay)."""
@@ -135,15 +136,18 @@ class JobStateTable:
             return latest  # this batch was applied before a restart
         target = commit if commit is not None else (0 if latest is None else latest + 1)
         norm = normalized_updates(updates, jobs)
-        applied = self._read("applied")
-        if applied is not None:
-            seen = applied.where(F.col("commit") < target).select("update_key")
+        if latest is not None:
+            applied = self.spark.read.parquet(f"{self.path}/applied")
+            seen = applied.join(self._commits(), ["commit", "attempt"], "left_semi").select("update_key")
             norm = norm.join(seen, "update_key", "left_anti")
-        # ``norm`` is evaluated twice; both times it sees only commits before this one.
+        # ``norm`` is evaluated twice; both times it sees only finished merges.
         attempt = new_version()
         norm.select("update_key").write.parquet(f"{self.path}/applied/commit={target}/attempt={attempt}")
         merged = merge_states(self.state(), state_from_updates(norm))
         merged.write.parquet(f"{self.path}/state/commit={target}/attempt={attempt}")
+        # A single row is a single file, which appears whole or not at all.
+        self.spark.range(0, 1, 1, 1).select(F.lit(target).cast("int").alias("commit"), F.lit(attempt).alias("attempt")).write.mode(
+            "append").parquet(f"{self.path}/commits")
         return target
 
     def read(self, jobs: DataFrame) -> DataFrame:

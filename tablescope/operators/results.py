@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.columns import strip_space
+from tablescope.operators.jobs import KNOWN_ANALYSES
+
 RESULT_COLUMNS = ("run_id", "section", "analysis", "item", "metric", "value", "text", "error", "written_at")
 
 
@@ -35,6 +38,35 @@ def results_summary(results: DataFrame) -> DataFrame:
         F.max("written_at").alias("completion_time"))
 
 
+def results_audit(jobs: DataFrame, updates: DataFrame, results: DataFrame) -> DataFrame:
+    """Per job and analysis, requested or stored, what became of it.
+
+    delivered and failed have stored results; unrequested ones nobody asked for; unknown names no analysis;
+    lost ones belong to a job that finished without storing them, open ones to a job that has not finished.
+    """
+    def plain(name: str):
+        return F.lower(strip_space(F.col(name)))
+
+    stats = jobs.where(F.col("job_type").isin("stats", "both")).select("job_id", F.lit("descriptive_stats").alias("analysis"))
+    named = (jobs.where(F.col("job_type").isin("ml", "both"))
+                 .select("job_id", F.explode(F.split("ml_algorithms", ",", -1)).alias("name"))
+                 .select("job_id", plain("name").alias("analysis")).where(F.col("analysis") != ""))
+    requested = stats.union(named).distinct().withColumn("requested", F.lit(True))
+    analysis = (F.when(F.col("section") == "descriptive_stats", "descriptive_stats")
+                 .when(F.col("section") == "ml_results", plain("analysis")))
+    stored = (current_results(results).select(F.col("run_id").alias("job_id"), analysis.alias("analysis"), "error")
+              .where(F.col("analysis").isNotNull())
+              .groupBy("job_id", "analysis").agg(F.max(F.col("error").isNotNull()).alias("failed")))
+    finished = (updates.where(plain("status") == "terminated").select("job_id").distinct()
+                       .withColumn("finished", F.lit(True)))
+    outcome = (F.when(F.col("requested").isNull(), "unrequested")
+                .when(F.col("failed"), "failed").when(~F.col("failed"), "delivered")
+                .when(~F.col("analysis").isin("descriptive_stats", *KNOWN_ANALYSES), "unknown")
+                .when(F.col("finished"), "lost").otherwise("open"))
+    return (requested.join(stored, ["job_id", "analysis"], "full_outer").join(finished, "job_id", "left")
+                     .select("job_id", "analysis", outcome.alias("outcome")))
+
+
 def failed_analyses(results: DataFrame) -> DataFrame:
     """Per analysis: runs attempting it, runs where it failed, and the failure rate."""
     cur = current_results(results)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
+SALTS = 64  # parts that the rows of each group are joined in
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -103,7 +104,10 @@ def outliers_by_group(df: DataFrame, key: str = "file_id", value: str = "value",
         key, "values", "q1", "q3",
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("high_fence"))
-    outside = (finite.join(fences.select(key, "low_fence", "high_fence"), key)
+    # Each fence is repeated per salt, so that the rows of a large group go to many tasks.
+    salted = fences.select(key, "low_fence", "high_fence", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    outside = (finite.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+                     .join(salted, [key, "salt"])
                      .where((F.col("v") < F.col("low_fence")) | (F.col("v") > F.col("high_fence")))
                      .groupBy(key).agg(F.count(F.lit(1)).alias("outliers")))
     return (fences.join(outside, key, "left")

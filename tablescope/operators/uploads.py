@@ -6,12 +6,12 @@ Parquet scan skips the file contents entirely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tablescope.functions.keys import ADMITTED_EXTENSIONS, MAX_UPLOAD_BYTES, extension
 from tablescope.operators.samples import seconds_between
+from tablescope.sources.versions import latest, new_version, read_if_written
 
 JOB_TYPES = ("stats", "ml", "both")
 
@@ -34,21 +34,25 @@ def intake(uploads: DataFrame, stored: DataFrame) -> DataFrame:
                            reason.alias("reason")))
 
 
-def append_new(decisions: DataFrame, path: str, key: str = "file_id") -> None:
-    """Append rows whose key is not yet in the table at ``path``; rerunning adds nothing."""
-    spark = decisions.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(key)
-    except AnalysisException:
-        existing = None  # no table yet
-    fresh = decisions if existing is None else decisions.join(existing, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
+def read_intake(spark: SparkSession, manifest_path: str, quarantine_path: str) -> DataFrame | None:
+    """The newest decision on every upload, from both tables; None before the first write."""
+    manifest, quarantine = (read_if_written(spark, path) for path in (manifest_path, quarantine_path))
+    if manifest is None:
+        return None
+    return latest(manifest if quarantine is None else manifest.unionByName(quarantine), "write", ["file_id"])
 
 
 def write_intake(decisions: DataFrame, manifest_path: str, quarantine_path: str) -> None:
-    """Accepted uploads go to the manifest table, rejected ones with their reason to quarantine."""
-    append_new(decisions.where(F.col("status") == "accepted"), manifest_path)
-    append_new(decisions.where(F.col("status") == "rejected"), quarantine_path)
+    """Accepted uploads go to the manifest table, rejected ones with their reason to quarantine.
+
+    Only new and changed decisions are added, so rerunning adds nothing, and an upload whose file comes
+    late moves to the manifest for readers of ``read_intake``.
+    """
+    known = read_intake(decisions.sparkSession, manifest_path, quarantine_path)
+    fresh = decisions if known is None else decisions.exceptAll(known)
+    version = new_version()
+    for status, path in (("accepted", manifest_path), ("rejected", quarantine_path)):
+        fresh.where(F.col("status") == status).write.parquet(f"{path}/write={version}")
 
 
 def orphan_files(uploads: DataFrame, stored: DataFrame) -> DataFrame:

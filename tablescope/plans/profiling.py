@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators import profile as prof
@@ -67,6 +69,11 @@ def missing_by_column_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.missing_by_column(read_table(spark, data_dir, "samples"), nan_is_missing=True)
 
 
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric columns of bank_calls."""
+    return prof.column_correlations(read_table(spark, data_dir, "bank_calls"))
+
+
 def missing_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cells, NULL cells and the overall missing percentage of samples."""
     return prof.missing_overall(read_table(spark, data_dir, "samples"))
@@ -120,7 +127,7 @@ FROM bank_calls""" for c in BANK_CALLS_COLUMNS)
 TOP_VALUES_SQL = " UNION ALL ".join(
     f"""SELECT * FROM (
   SELECT '{c}' AS column_name,
-         CAST(row_number() OVER (ORDER BY count(*) DESC, CAST("{c}" AS VARCHAR) ASC NULLS FIRST) AS INTEGER) AS rank,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, "{c}" ASC NULLS FIRST) AS INTEGER) AS rank,
          CAST("{c}" AS VARCHAR) AS value, count(*) AS count
   FROM bank_calls GROUP BY "{c}"
   QUALIFY count(*) OVER () <= 20)
@@ -136,6 +143,12 @@ MISSING_BY_COLUMN_NAN_SQL = " UNION ALL ".join(
        coalesce(round(100.0 * count_if({f'"{c}" IS NULL OR isnan("{c}")' if c in SAMPLES_FLOATING else f'"{c}" IS NULL'}) / nullif(count(*), 0), 2), 0) AS missing_percentage
 FROM samples""" for c in SAMPLES_COLUMNS)
 
+COLUMN_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS pairs,
+       CASE WHEN min("{a}") < max("{a}") AND min("{b}") < max("{b}") THEN corr("{a}", "{b}") END AS correlation
+FROM bank_calls WHERE "{a}" IS NOT NULL AND "{b}" IS NOT NULL"""
+    for a, b in combinations(("age", "balance", "day", "duration", "campaign", "pdays", "previous"), 2))
+
 MISSING_OVERALL_SQL = (
     "SELECT count(*) * 9 AS total_cells, "
     + " + ".join(f"count_if(\"{c}\" IS NULL)" for c in SAMPLES_COLUMNS) + " AS missing_cells, "

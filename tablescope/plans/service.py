@@ -48,7 +48,7 @@ def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "upload_intake")
     manifest, quarantine = f"{base}/manifest", f"{base}/quarantine"
     upl.write_intake(decisions, manifest, quarantine)
-    return spark.read.parquet(manifest).unionByName(spark.read.parquet(quarantine))
+    return upl.read_intake(spark, manifest, quarantine)
 
 
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +136,11 @@ def failed_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return resops.failed_analyses(read_table(spark, data_dir, "run_results"))
 
 
+def job_results_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every analysis that a job requested has stored results."""
+    return resops.results_audit(*[read_table(spark, data_dir, t) for t in ("jobs", "job_updates", "run_results")])
+
+
 _EXPORT_SCHEMA = ("run_id string, section string, analysis string, item string, metric string, "
                   "value double, text string, error string, written_at string")
 
@@ -293,6 +298,27 @@ SELECT run_id,
 FROM ({CURRENT_RESULTS_SQL}) GROUP BY run_id
 """
 
+RESULTS_AUDIT_SQL = f"""
+WITH requested AS (
+  SELECT job_id, 'descriptive_stats' AS analysis FROM jobs WHERE job_type IN ('stats', 'both')
+  UNION
+  SELECT job_id, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS analysis
+  FROM (SELECT job_id, unnest(string_split(ml_algorithms, ',')) AS name FROM jobs WHERE job_type IN ('ml', 'both'))
+  WHERE trim(name) <> ''),
+stored AS (
+  SELECT run_id AS job_id, count(error) > 0 AS failed,
+         CASE section WHEN 'descriptive_stats' THEN section
+                      ELSE lower(regexp_replace(analysis, '^\\s+|\\s+$', '', 'g')) END AS analysis
+  FROM ({CURRENT_RESULTS_SQL}) WHERE section IN ('descriptive_stats', 'ml_results') GROUP BY 1, 3)
+SELECT job_id, analysis,
+       CASE WHEN r.job_id IS NULL THEN 'unrequested' WHEN failed THEN 'failed' WHEN NOT failed THEN 'delivered'
+            WHEN analysis NOT IN ('descriptive_stats', 'linear_regression', 'decision_tree_regression',
+                                  'kmeans_clustering', 'time_series_aggregation', 'fpgrowth_mining') THEN 'unknown'
+            WHEN job_id IN (SELECT job_id FROM job_updates WHERE lower({_STRIP}) = 'terminated') THEN 'lost'
+            ELSE 'open' END AS outcome
+FROM requested r FULL JOIN stored s USING (job_id, analysis)
+"""
+
 FAILED_ANALYSES_SQL = f"""
 SELECT analysis, count(DISTINCT run_id) AS runs,
        count(DISTINCT CASE WHEN error IS NOT NULL THEN run_id END) AS failed_runs,

@@ -14,6 +14,7 @@ CASES = [
     (plans.distinct_counts, plans.DISTINCT_COUNTS_SQL),
     (plans.categorical_stats, plans.CATEGORICAL_STATS_SQL),
     (plans.top_values, plans.TOP_VALUES_SQL),
+    (plans.column_correlations, plans.COLUMN_CORRELATIONS_SQL),
     (plans.missing_by_column, plans.MISSING_BY_COLUMN_SQL),
     (plans.missing_by_column_nan, plans.MISSING_BY_COLUMN_NAN_SQL),
     (plans.missing_overall, plans.MISSING_OVERALL_SQL),
@@ -150,3 +151,8 @@ def test_preview_as_text_and_random_split(spark, sf):
     assert text.count() == 5 and all(t == "string" for c, t in text.dtypes if c != "rank")
     train, test = feat.random_split(samples.select("sample_id"), 0.7, 42)
     assert train.count() + test.count() == samples.count()
+
+
+def test_top_values_order_tied_numbers_by_size(spark):
+    df = spark.createDataFrame([(v,) for v in (100, 9, 10, 2, None)], "n int")
+    assert [r.value for r in prof.top_values(df).orderBy("rank").collect()] == [None, "2", "9", "10", "100"]

@@ -27,6 +27,7 @@ CASES = [
     (plans.results_table, plans.CURRENT_RESULTS_SQL),
     (plans.results_summary, plans.RESULTS_SUMMARY_SQL),
     (plans.failed_analyses, plans.FAILED_ANALYSES_SQL),
+    (plans.job_results_audit, plans.RESULTS_AUDIT_SQL),
     (plans.export_results_json, plans.EXPORT_JSON_SQL),
     (plans.job_queue_latency, plans.JOB_QUEUE_LATENCY_SQL),
     (plans.analysis_runtime, plans.ANALYSIS_RUNTIME_SQL),
@@ -84,6 +85,27 @@ def test_intake_rerun_leaves_tables_unchanged(spark, sf, scratch):
     assert sum(first) == uploads.count()
 
 
+def test_intake_accepts_an_upload_whose_file_comes_late(spark, sf, scratch):
+    uploads = spark.read.parquet(f"{sf}/uploads.parquet")
+    blobs = spark.read.parquet(f"{sf}/file_blobs.parquet")
+    m, q = f"{scratch}/m", f"{scratch}/q"
+    upl.write_intake(upl.intake(uploads, blobs.limit(0)), m, q)
+    upl.write_intake(upl.intake(uploads, blobs), m, q)
+    assert sorted(map(str, upl.read_intake(spark, m, q).collect())) == sorted(map(str, upl.intake(uploads, blobs).collect()))
+
+
+def test_exported_times_skipped_by_a_clock_change_stay(spark, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00' AS t UNION ALL SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.5'")
+        sinks.export_json(df, f"{scratch}/times")
+        got = sinks.read_json_export(spark, f"{scratch}/times", "t string").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r.t for r in got) == ["2024-03-10T02:30:00.000000", "2024-03-10T02:30:00.500000"]
+
+
 def test_job_state_merge_is_idempotent_and_order_free(spark, sf, scratch):
     jobs = spark.read.parquet(f"{sf}/jobs.parquet")
     updates = spark.read.parquet(f"{sf}/job_updates.parquet")
@@ -119,6 +141,9 @@ def test_job_state_retry_after_partial_merge(spark, sf, scratch):
     # A merge of commit 1 that wrote its applied log and stopped before its state.
     norm = jobops.normalized_updates(updates, jobs)
     norm.select("update_key").write.parquet(f"{scratch}/state/applied/commit=1/attempt=0")
+    # It also left a part of its state, which does not count as a finished merge.
+    jobops.state_from_updates(norm).limit(5).write.parquet(f"{scratch}/state/state/commit=1/attempt=0")
+    assert table.latest_commit() == 0
     table.merge(jobs, updates, commit=1)
     assert sorted(table.read(jobs).collect()) == sorted(jobops.current_job_state(jobs, updates).collect())
 
