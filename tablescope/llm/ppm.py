@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
 
 ORDER = 5                # bytes of context
-MAX_NODES = 2_000_000    # trie nodes that are kept and sent to every executor
+MAX_NODES = 2_000_000    # longest trie nodes whose costs are sent to every executor; others are joined
 MAX_WORDS = 500_000      # words whose counts are sent to every executor
 SLOTS = np.uint64(42)    # 64 minus the bits of a slot number in the table of direct lookups
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+TOGETHER = 1_000_000     # windows a task looks at together, but for larger groups
 
 
 def normalized(text: bytes) -> tuple[list[bytes], bytes]:
@@ -68,10 +69,10 @@ def find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Trie:
     """A byte-context trie as sorted arrays, one level per context length."""
 
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]):
-        """``tables[k]``: codes of k context bytes and a symbol, with counts."""
-        self.levels: list[Level] = []
-        for order, (codes, counts) in enumerate(tables):
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], base: Trie | None = None):
+        """``tables[k]``: codes of k context bytes and a symbol, with counts; k goes on from the levels of ``base``."""
+        self.levels: list[Level] = list(base.levels) if base else []
+        for order, (codes, counts) in enumerate(tables, len(self.levels)):
             sort = np.argsort(codes)
             grams, counts = codes[sort], counts[sort].astype(float)
             contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
@@ -111,21 +112,30 @@ class Trie:
         return result
 
 
-class Scorer:
-    """Scores texts with a trie; the costs of its longest nodes are looked up directly."""
+class Lookup:
+    """Costs of windows in a table of slots; of the windows that share a slot, the last one is held."""
 
-    def __init__(self, trie: Trie, codes: np.ndarray, costs: np.ndarray):
-        self.trie, self.order = trie, len(trie.levels) - 1
+    def __init__(self, codes: np.ndarray, costs: np.ndarray):
         self.keys = np.full(1 << int(64 - SLOTS), 2 ** 64 - 1, np.uint64)
-        self.costs = np.zeros(len(self.keys), np.float32)
+        self.costs = np.zeros(len(self.keys), costs.dtype)
         slots = (codes * SPREAD) >> SLOTS
         self.keys[slots], self.costs[slots] = codes, costs
 
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each code, and the places of those that are not held."""
+        slots = (codes * SPREAD) >> SLOTS
+        return self.costs[slots].astype(float), np.flatnonzero(self.keys[slots] != codes)
+
+
+class Scorer:
+    """Scores texts with a trie; the costs of its longest nodes are looked up directly."""
+
+    def __init__(self, trie: Trie, codes: np.ndarray, costs: np.ndarray):
+        self.trie, self.order, self.lookup = trie, len(trie.levels) - 1, Lookup(codes, costs)
+
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         codes, starts = windows(texts, self.order)
-        slots = (codes * SPREAD) >> SLOTS
-        costs = self.costs[slots].astype(float)
-        rest = np.flatnonzero(self.keys[slots] != codes)
+        costs, rest = self.lookup(codes)
         distinct, place = np.unique(codes[rest], return_inverse=True)
         costs[rest] = self.trie.log10(distinct)[place]
         return np.add.reduceat(costs, starts)
@@ -139,7 +149,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def gram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Count windows of ``order`` + 1 bytes over a one-column table of texts: (code, n), combined per task."""
+    """Count windows of ``order`` + 1 bytes over a one-column table of texts: (code, n), one row or more per window."""
     def run(batches):
         parts, size = [], 0
         for batch in small_batches(batches, 1000):
@@ -156,7 +166,7 @@ def gram_counts(texts: DataFrame, order: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(codes[i:i + 100_000].view(np.int64)),
                                                   pa.array(counts[i:i + 100_000].astype(np.int64))], ["code", "n"])
 
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "code long, n long")
 
 
 def word_counts(texts: DataFrame, least: int = 1) -> DataFrame:
@@ -197,20 +207,59 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.filter(step >= least) if least is not None else counts.limit(0)
 
 
-def learn_trie(texts: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> Trie:
-    """Count all contexts of a one-column table of texts and keep the most frequent nodes.
+def shorter_counts(codes: np.ndarray, counts: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``orders``, the distinct codes of that many context bytes and a symbol, with summed counts."""
+    tables = []
+    for order in orders:
+        found, place = np.unique(lowest_bytes(codes, order + 1), return_inverse=True)
+        tables.append((found, np.bincount(place, counts, len(found))))
+    return tables
+
+
+def window_costs(counted: DataFrame, order: int = ORDER) -> DataFrame:
+    """(code, n, cost) for a table (code, n, learned) of distinct windows: log10 probabilities under the whole trie.
 
-    All counts cover the whole corpus; ``max_nodes`` bounds the model that is sent to the executors.
-    A node is never more frequent than its shorter form, so what is kept is a trie.
+    The trie of all windows with a count of ``learned`` is never put together in one place.  Its levels of short
+    contexts go to every task.  Longer contexts that end in the same bytes are dealt to the same task, which
+    then has every count that the costs of its windows depend on.  With three such bytes of the five, neither
+    the shared levels nor a group can have more than 2 ** 24 rows, whatever the size of the corpus.
     """
-    longest = staged(gram_counts(texts, order), "byte-windows")
-    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("order"), F.expr(f"code & {2 ** (8 * (k + 1)) - 1}").alias("code"))
-                                 for k in range(order + 1)]))
-    nodes = staged(longest.select(levels.alias("node"), "n").groupBy("node.order", "node.code").agg(F.sum("n").alias("n")),
-                   "trie-nodes")
-    table = most_frequent(nodes, max_nodes).toArrow()
-    kinds, codes, counts = (table.column(c).to_numpy() for c in ("order", "code", "n"))
-    return Trie([(codes[kinds == k].view(np.uint64), counts[kinds == k]) for k in range(order + 1)])
+    ending = (order + 1) // 2
+    short = (counted.filter("learned > 0").groupBy(F.expr(f"code & {2 ** (8 * ending) - 1}").alias("code"))
+             .agg(F.sum("learned").alias("n")).toArrow())
+    shared = counted.sparkSession.sparkContext.broadcast(Trie(shorter_counts(
+        short.column("code").to_numpy().view(np.uint64), short.column("n").to_numpy(), range(ending))))
+
+    def priced(parts):
+        codes, uses, learned = (np.concatenate(column) for column in zip(*parts))
+        known = learned > 0
+        trie = Trie(shorter_counts(codes[known], learned[known], range(ending, order + 1)), shared.value)
+        costs = trie.log10(codes)
+        for i in range(0, len(codes), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i:i + 100_000]) for x in (codes.view(np.int64), uses, costs)],
+                                             ["code", "n", "cost"])
+
+    def run(batches):
+        parts, size = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            codes, uses, learned = (column.to_numpy() for column in batch.columns)
+            codes = codes.view(np.uint64)
+            group = lowest_bytes(codes >> np.uint64(8), ending)
+            cut = int(np.searchsorted(group, group[-1]))  # where the last group of the batch begins
+            if cut and size > TOGETHER:
+                yield from priced([*parts, (codes[:cut], uses[:cut], learned[:cut])])
+                codes, uses, learned = codes[cut:], uses[cut:], learned[cut:]
+                parts, size = [], 0
+            parts.append((codes, uses, learned))
+            size += len(codes)
+        if parts:
+            yield from priced(parts)
+
+    group = F.expr(f"shiftright(code, 8) & {2 ** (8 * ending) - 1}")
+    return (counted.select("code", "n", "learned").repartition(group).sortWithinPartitions(group)
+            .mapInArrow(run, "code long, n long, cost double"))
 
 
 def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_NODES, max_words: int = MAX_WORDS,
@@ -222,26 +271,31 @@ def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_
     score (log10 probability of the lower-cased words under the trie).  NULL and empty texts are just an
     end; repeated rows each keep their row; a NULL ``learn_from`` counts as false.
 
-    Counts of frequent words, a bounded table, go to every executor; the other words of a document
-    are joined with their counts, and as none of them is frequent, no task gets too many.
+    Counts of frequent words and costs of frequent windows, two bounded tables, go to every executor; the
+    other words and windows of a document are joined with theirs, and as none of them is frequent, no task
+    gets too many.  ``max_nodes`` and ``max_words`` bound these tables and do not change the scores.
     """
     spark = docs.sparkSession
     learned = F.coalesce(learn_from, F.lit(False))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), learned.alias("learned"), F.col(text_col).alias("text"))
     training = rows.filter("learned").select("text")
-    trie = learn_trie(training, order, max_nodes)
-    top = trie.levels[-1].grams
+    counted = staged(gram_counts(training, order).withColumn("learned", F.col("n"))
+                     .union(gram_counts(rows.filter("NOT learned").select("text"), order).withColumn("learned", F.lit(0)))
+                     .groupBy("code").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")), "byte-windows")
+    costs = staged(window_costs(counted, order), "window-costs")
     counts = staged(word_counts(training), "word-counts")
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     frequent = most_frequent(counts, max_words).toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((trie, top, trie.log10(top).astype(np.float32),
-                                           frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
+    common = most_frequent(costs, max_nodes).toArrow().sort_by("code")
+    shared = spark.sparkContext.broadcast((
+        common.column("code").to_numpy().view(np.uint64), common.column("cost").to_numpy(),
+        np.argsort(common.column("n").to_numpy()), frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
 
     def run(batches):
-        trie, top, costs, words, numbers = shared.value
-        scorer, memo = Scorer(trie, top, costs), {}
+        top, prices, by_use, words, numbers = shared.value
+        lookup, memo = Lookup(top[by_use], prices[by_use]), {}
         for batch in small_batches(batches, 300):
             if not batch.num_rows:
                 continue
@@ -260,23 +314,33 @@ def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_
                 memo.clear()
             flat = np.array([h for hs in rare for h in hs], np.uint64).view(np.int64)
             edges = np.concatenate([[0], np.cumsum([len(hs) for hs in rare])]).astype(np.int32)
+            codes, starts = windows(texts, order)
+            found, rest = lookup(codes)
+            at, known = find(top, codes[rest])
+            found[rest[known]] = prices[at[known]]
+            far = rest[~known]
+            found[far] = 0
+            far_edges = np.searchsorted(far, [*starts, len(codes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(ws) + 1 for ws in split], pa.int64()), pa.array(seen, pa.int64()),
-                 pa.array(sums), pa.array(scorer(list(texts))), pa.ListArray.from_arrays(edges, pa.array(flat))],
-                ["id", "learned", "n_tokens", "seen", "sum", "score", "rare"])
+                 pa.array(sums), pa.array(np.add.reduceat(found, starts)), pa.ListArray.from_arrays(edges, pa.array(flat)),
+                 pa.ListArray.from_arrays(far_edges, pa.array(codes[far].view(np.int64)))],
+                ["id", "learned", "n_tokens", "seen", "sum", "score", "rare", "far"])
 
     scored = staged(rows.mapInArrow(run, "id long, learned boolean, n_tokens long, seen long, sum double, score double, "
-                                         "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "ppm-scores")
+                                         "rare array<long>, far array<long>").withColumn("row", F.monotonically_increasing_id()), "ppm-scores")
     others = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
               .agg(F.count("*").alias("more_seen"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
+    windows_left = (scored.select("row", F.explode("far").alias("code")).join(costs.select("code", "cost"), "code").groupBy("row")
+                    .agg(F.sum("cost").alias("more_score")))
     # The end is a token too, as frequent as there are texts.
     floor = float(np.log10(total + distinct + 1))
-    return scored.drop("rare").join(others, "row", "left").select(
+    return scored.drop("rare", "far").join(others, "row", "left").join(windows_left, "row", "left").select(
         "id", "learned", "n_tokens",
         (F.col("seen") + F.coalesce("more_seen", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("sum") + F.coalesce("more", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * floor).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
