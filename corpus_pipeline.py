@@ -13,8 +13,8 @@ from tablescope.llm.common import read_documents, staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that read unlike trusted text of their language."""
-    return quality.accepted(docs, quality.trusted_documents(spark, data_dir))
+    """Drop documents that read unlike trusted text of their language or hold a toxic passage."""
+    return quality.accepted(docs, quality.trusted_documents(spark, data_dir), quality.toxic_documents(spark, data_dir))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

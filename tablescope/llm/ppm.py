@@ -128,17 +128,17 @@ class Lookup:
 
 
 class Scorer:
-    """Scores texts with a trie; the costs of its longest nodes are looked up directly."""
+    """Scores windows with a trie; the costs of its longest nodes are looked up directly."""
 
     def __init__(self, trie: Trie, codes: np.ndarray, costs: np.ndarray):
-        self.trie, self.order, self.lookup = trie, len(trie.levels) - 1, Lookup(codes, costs)
+        self.trie, self.lookup = trie, Lookup(codes, costs)
 
-    def __call__(self, texts: list[bytes]) -> np.ndarray:
-        codes, starts = windows(texts, self.order)
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        """The log probability of each window."""
         costs, rest = self.lookup(codes)
         distinct, place = np.unique(codes[rest], return_inverse=True)
         costs[rest] = self.trie.log10(distinct)[place]
-        return np.add.reduceat(costs, starts)
+        return costs
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
-"""Quality classifier: perplexity under a Kneser-Ney model of trusted text, with a limit per language."""
+"""Quality classifier: perplexity under a Kneser-Ney model of trusted text, and the passage that reads most like
+toxic text, each with a limit per language."""
 
 from __future__ import annotations
 
@@ -13,7 +14,7 @@ from tablescope.llm.common import document_key, read_documents, small_batches, s
 from tablescope.llm.ppm import Scorer, find, lowest_bytes, windows
 
 ORDER = 4             # bytes of context
-MAX_TRUSTED = 20_000  # trusted documents the model is trained on at most; bounds its size
+MAX_TRUSTED = 20_000  # trusted documents the model is trained on at most, and toxic ones; bounds its size
 QUANTILE = 0.99       # share of trusted documents within their language's limit, before the margin
 MARGIN = 1.25         # how far above that quantile the limit lies
 STEADY = 200          # bytes of average text that every document is credited with, as short ones vary
@@ -86,50 +87,82 @@ def train(texts: DataFrame, order: int = ORDER) -> KneserNey:
     return KneserNey(codes.view(np.uint64), counts, order)
 
 
-def costs(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """(key, lang, size, cost) for a table (key, lang, text): bytes predicted and their cost in digits."""
-    top = model.levels[-1].grams
-    shared = docs.sparkSession.sparkContext.broadcast((model, top, model.log10(top).astype(np.float32)))
+def highest_passage(ratios: np.ndarray) -> float:
+    """The largest sum over a run of neighbours, 0 for no run."""
+    total = np.concatenate([[0], np.cumsum(ratios)])
+    return float((total - np.minimum.accumulate(total)).max())
+
+
+def costs(docs: DataFrame, model: KneserNey, toxic: KneserNey | None = None) -> DataFrame:
+    """(key, lang, size, cost, suspicion) for a table (key, lang, text): bytes predicted and their cost in digits.
+
+    ``suspicion`` is by how many digits the most suspicious passage is likelier under the model ``toxic``, so a
+    few words count as much in a long text as in a short one; 0 without that model.
+    """
+    models = [(m, m.levels[-1].grams, m.log10(m.levels[-1].grams).astype(np.float32)) for m in (model, toxic) if m]
+    order, shared = len(model.levels) - 1, docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches):
-        scorer = Scorer(*shared.value)
+        scorer, *others = (Scorer(*m) for m in shared.value)
         for batch in small_batches(batches, 500):
             if batch.num_rows:
                 texts = [plain(t) for t in text_bytes(batch.column(2))]
+                codes, starts = windows(texts, order)
+                found, suspicion = scorer(codes), np.zeros(len(texts))
+                for other in others:
+                    suspicion = np.array([highest_passage(r) for r in np.split(other(codes) - found, starts[1:])])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()), pa.array(-scorer(texts))],
-                    ["key", "lang", "size", "cost"])
+                    [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()),
+                     pa.array(-np.add.reduceat(found, starts)), pa.array(suspicion)], ["key", "lang", "size", "cost", "suspicion"])
 
-    return docs.mapInArrow(run, "key string, lang string, size long, cost double")
+    return docs.mapInArrow(run, "key string, lang string, size long, cost double, suspicion double")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED, quantile: float = QUANTILE,
-          margin: float = MARGIN) -> DataFrame:
-    """One row (key, lang, size, perplexity, limit, accepted) per document of ``docs`` (doc_id, text, lang).
+          margin: float = MARGIN, toxic: DataFrame | None = None) -> DataFrame:
+    """One row per document of ``docs`` (doc_id, text, lang): key, lang, size, perplexity and its limit, suspicion
+    and its limit, accepted.
 
     ``trusted`` lists the doc_id of documents known to be good.  Of at most ``max_trusted`` of them, picked by
     a hash, two thirds train the model.  All other trusted documents set the limit of their language: a
     quantile of their perplexity with a margin.  A language without any, and a NULL language, gets the
     quantile over all languages; with no trusted documents at all, everything is accepted.  A NULL or
-    empty text is judged as an empty one.  ``key`` is ``document_key``; repeated rows each keep their row.
+    empty text is judged as an empty one.  ``toxic`` lists documents known to be toxic; two thirds of them, at
+    most ``max_trusted``, train a second model, and the passage of a document that speaks most for it against
+    the first model has a limit set in the same way.  ``key`` is ``document_key``; repeated rows each keep their row.
     """
     pick = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(3))
     good = trusted.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    learn = staged(good.filter(pick < 2).orderBy(F.xxhash64("doc_id")).limit(max_trusted), "trusted-documents")
-    model = train(docs.join(F.broadcast(learn), "doc_id", "left_semi").select("text"))  # max_trusted ids at most
-    scored = staged(costs(docs.select(document_key().alias("key"), "lang", "text"), model), "perplexities")
+
+    def picked(known, name):
+        return staged(known.filter(pick < 2).orderBy(F.xxhash64("doc_id")).limit(max_trusted), name)
+
+    def trained(learn):
+        return train(docs.join(F.broadcast(learn), "doc_id", "left_semi").select("text"))  # max_trusted ids at most
+
+    learn = picked(good, "trusted-documents")
+    model, bad = trained(learn), None
+    if toxic is not None:
+        bad = trained(picked(toxic.select("doc_id").filter("doc_id IS NOT NULL").distinct(), "toxic-documents"))
+        bad = bad if len(bad.levels[-1].grams) else None
+    scored = staged(costs(docs.select(document_key().alias("key"), "lang", "text"), model, bad), "perplexities")
     # Only ids and keys are joined, never texts.
     keys = docs.select("doc_id", document_key().alias("key")).join(
         good.join(learn, "doc_id", "left_anti"), "doc_id", "left_semi").select("key")
     known = staged(scored.join(keys, "key", "left_semi"), "trusted-perplexities")
     average = known.agg(F.sum("cost") / F.sum("size")).first()[0] or 0.0
     perplexity = F.pow(F.lit(10.0), (F.col("cost") + STEADY * average) / (F.col("size") + STEADY))
-    limit = F.percentile_approx(perplexity, quantile, 10_000) * margin
-    overall = known.agg(limit).first()[0]
-    limits = known.groupBy("lang").agg(limit.alias("limit")).filter("lang IS NOT NULL")
-    return scored.withColumn("perplexity", perplexity).join(limits, "lang", "left").select(
-        "key", "lang", "size", "perplexity", F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf"))).alias("limit")
-    ).withColumn("accepted", F.col("perplexity") <= F.col("limit"))
+    limit = [(F.percentile_approx(value, quantile, 10_000) * margin).alias(name)
+             for value, name in ((perplexity, "limit"), (F.col("suspicion"), "suspicion_limit"))]
+    overall = known.agg(*limit).first()
+    limits = known.groupBy("lang").agg(*limit).filter("lang IS NOT NULL")
+
+    def limit_of(name):
+        return F.coalesce(name, F.lit(overall[name]).cast("double"), F.lit(float("inf"))).alias(name)
+
+    return scored.withColumn("perplexity", perplexity).join(F.broadcast(limits), "lang", "left").select(
+        "key", "lang", "size", "perplexity", limit_of("limit"), "suspicion", limit_of("suspicion_limit")
+    ).withColumn("accepted", (F.col("perplexity") <= F.col("limit")) & (F.col("suspicion") <= F.col("suspicion_limit")))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +170,19 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").filter("quality = 1 AND toxic = 0").select("doc_id")
 
 
-def accepted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose perplexity is above their language's limit."""
-    bad = staged(judge(docs, trusted).filter("NOT accepted").select("key").distinct(), "rejected")
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled as toxic."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").filter("toxic = 1").select("doc_id")
+
+
+def accepted(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the documents whose perplexity or suspicion is above their language's limit."""
+    bad = staged(judge(docs, trusted, toxic=toxic).filter("NOT accepted").select("key").distinct(), "rejected")
     return docs.join(bad, document_key() == bad["key"], "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity, its limit, and the verdict for every document."""
+    """Perplexity, suspicion, their limits, and the verdict for every document."""
     docs = read_documents(spark, data_dir)
-    found = judge(docs, trusted_documents(spark, data_dir)).dropDuplicates(["key"])
+    found = judge(docs, trusted_documents(spark, data_dir), toxic=toxic_documents(spark, data_dir)).dropDuplicates(["key"])
     return docs.select("doc_id", document_key().alias("key")).join(found, "key").drop("key")
