@@ -14,6 +14,7 @@ from tablescope.llm.common import components, local_components, staged
 SEED = 11
 PROJECTIONS = 16    # sorted projections per comparison
 HALF_WINDOW = 2.0   # half width of a window, in standard deviations of a pair at the threshold
+SORTED_HALF = 3.5   # the same on the sorted projection, which a pair must not miss: 1 in 2000 at the threshold does
 BLOCK = 2048        # vectors compared at once
 CELL = 1024         # vectors a cell should hold
 MISSED = 0.005      # share of pairs at the threshold that no view may bring together
@@ -42,7 +43,7 @@ def least_collisions(projections: int = PROJECTIONS, half_window: float = HALF_W
 def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Places (i, j) of unit vectors with cosine >= threshold between a[i] and b[j].
 
-    Both sides are projected on random lines.  On the first, sorted line only the rows of ``b`` within the
+    Both sides are projected on random lines.  On the first, sorted line only the rows of ``b`` within wide
     windows around a run of queries are looked at; on all lines, collisions with the window around each
     query are counted, and pairs with enough of them are verified in double precision.
     """
@@ -50,11 +51,12 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndar
     left, right = (a @ lines), (b @ lines)
     order_a, order_b = np.argsort(left[:, 0]), np.argsort(right[:, 0])
     left, right = left[order_a].astype(np.float32), right[order_b].astype(np.float32)
-    half, least = np.float32(HALF_WINDOW * sqrt(2 - 2 * threshold)), least_collisions()
+    deviation = sqrt(2 - 2 * threshold)
+    half, wide, least = np.float32(HALF_WINDOW * deviation), np.float32(SORTED_HALF * deviation), least_collisions()
     found_i, found_j = [np.empty(0, int)], [np.empty(0, int)]
     for start in range(0, len(left), 64):
         queries = left[start:start + 64]
-        low, high = np.searchsorted(right[:, 0], [queries[0, 0] - half, queries[-1, 0] + half])
+        low, high = np.searchsorted(right[:, 0], [queries[0, 0] - wide, queries[-1, 0] + wide])
         hits = np.zeros((len(queries), high - low), np.uint8)
         for line in range(PROJECTIONS):
             hits += np.abs(queries[:, line, None] - right[low:high, line]) <= half
