@@ -68,9 +68,9 @@ def _longest(item, text, free_item, free_text, shortest: int, most: int) -> int:
 
 
 def _hashed(texts: DataFrame, seeds_only_of: np.ndarray | None = None) -> DataFrame:
-    """(key, words, seeds) of a table (key, text): hashes of all words, and of all distinct runs of TILE words.
+    """(key, words, seeds) of a table (key, text): hashes of all words, and of all runs of TILE words.
 
-    With a filter given, only seeds that pass it, and only texts with any.
+    With a filter given, only distinct seeds that pass it, and only texts with any.
     """
     def run(batches):
         hasher = WordHasher(bare)
@@ -84,9 +84,10 @@ def _hashed(texts: DataFrame, seeds_only_of: np.ndarray | None = None) -> DataFr
                     found = found[(passing.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0]
                     if not len(found):
                         continue
+                    found = np.unique(found)
                 keys.append(key.as_py())
                 words.append(hashes.view(np.int64))
-                seeds.append(np.unique(found).view(np.int64))
+                seeds.append(found.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(keys, batch.column(0).type), pa.array(words, pa.list_(pa.int64())),
                                               pa.array(seeds, pa.list_(pa.int64()))], ["key", "words", "seeds"])
 
@@ -128,12 +129,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     items = staged(_hashed(benchmark.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("text")))
                    .select(F.monotonically_increasing_id().alias("place"), F.col("key").alias("item"),
                            F.col("words").alias("item_words"), F.size("words").alias("size"), "seeds"), "benchmark-items")
-    seeds = items.select("place", "size", F.explode("seeds").alias("seed"))
+    seeds = (items.select("place", "size", F.explode("seeds").alias("seed")).groupBy("place", "size", "seed")
+             .agg(F.count("*").alias("times")))
     found = staged(_hashed(docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")),
                            seed_filter(seeds)), "seeded-documents")
-    # Every tiled word lies in a shared seed, so n distinct or repeated seeds cover 5 n words at most.
+    # Every tiled word lies in a shared seed, so seeds that occur n times in an item cover 5 n of its words at most.
     pairs = (found.select("key", F.explode("seeds").alias("seed")).distinct().join(seeds, "seed")
-             .groupBy("key", "place").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
+             .groupBy("key", "place").agg(F.sum("times").alias("shared"), F.first("size").alias("size"))
              .filter(F.col("shared") * TILE >= coverage * F.col("size")).select("key", "place"))
     texts = found.select("key", "words").dropDuplicates(["key"])
     tiled = (pairs.join(texts, "key").join(items.drop("seeds"), "place").select("key", "item", "size", "item_words", "words")
