@@ -66,7 +66,7 @@ def _timed(spark: SparkSession, run_id: str, section: str, name: str, build) ->
         result = _materialise(build())
     except Exception as exc:  # one failing analysis must not stop the run
         log.warning("analysis %s failed: %s", name, exc)
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        message = str(exc).strip() or type(exc).__name__
         return [single_rows(spark, run_id, section, name, {}, error=message)]
     elapsed = time.perf_counter() - start
     return [result, single_rows(spark, run_id, section, name, {"execution_time": elapsed})]

@@ -93,3 +93,13 @@ def test_job_results_round_trip_through_the_store(spark, sf, scratch):
     assert list(summary["a"].analyses_run) == ["linear_regression"] and summary["a"].rows is None
     assert list(summary["b"].analyses_run) == ["time_series_aggregation"]
     assert store.descriptive_stats("a").count() == 0 and store.ml_results("b").count() > 0
+
+
+def test_error_texts_are_kept_whole(spark):
+    text = "first line\n" + "detail " * 300 + "end"
+
+    def failing():
+        raise ValueError(text)
+
+    (found,) = pipelines._timed(spark, "run", "stats", "failing", failing)
+    assert [r.error for r in found.collect()] == [text]
