@@ -9,6 +9,7 @@ without copying.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -28,13 +29,20 @@ SEQUENCE = 2048   # tokens of a sequence
 ROWS = 256        # sequences of a batch
 MEMO_WORDS = 400_000  # encoded words a task remembers at a time
 SEPARATOR = "\0"
+ACCENTS = b"\xcc"  # the first byte of the accents that can join an ASCII letter
+IGNORES_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PARTS_WORDS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # no apostrophe: tokenizers keep endings such as 's together
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that ignores case, drops white space and parts words from punctuation.
+    """Encodes texts as a tokenizers file says, without added special tokens.
 
-    For such a tokenizer a text's ids are those of its words in turn, and those of a word are those of
+    The quick way is for tokenizers that compose accents, ignore case, drop white space and part words from
+    punctuation; others take whole texts.  For such a tokenizer a text's ids are those of its words in turn, and those of a word are those of
     its stem and of the punctuation after it.  So each distinct piece is encoded once, many in one call
     with a separator between them that has an id of its own.
     """
@@ -44,7 +52,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.separator, = self._ids(SEPARATOR)
+        self.by_word = [json.loads(tokenizer_json)[k] for k in ("normalizer", "pre_tokenizer")] == [IGNORES_CASE, PARTS_WORDS]
+        self.separator = self._ids(SEPARATOR)[0] if self.by_word else None
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
@@ -65,10 +74,13 @@ class WordEncoder:
                 self.memo[piece] = data[a * width:b * width]
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.array(self._ids(t.decode()), self.dtype) for t in texts]
         lowered = [t.lower() for t in texts]
         # Special tokens written out in a text count only in their own case, so such a text is encoded as it is.
         special = {i for i, t in enumerate(lowered) if any(s in t for s in self.special)}
-        split = [[] if i in special else t.split() for i, t in enumerate(lowered)]
+        # A capital can lack the accented form that its small letter has, so before separate accents case counts.
+        split = [[] if i in special else (texts[i] if ACCENTS in texts[i] else t).split() for i, t in enumerate(lowered)]
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         whole, parted = set(), {}

@@ -79,7 +79,8 @@ def exact_spans(text: str) -> list[Span]:
     for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
         for match in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", match[0])
-            if (all(int(p) <= 255 for p in match[0].split(".") if len(p) < 400) and all(len(p) < 400 for p in match[0].split("."))
+            parts = [p.lstrip("0") for p in match[0].split(".")]
+            if (all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
                     if kind == "ip" else 13 <= len(digits) <= 19 and passes_luhn(digits)
                     if kind == "card" else 9 <= len(digits) <= 15):
                 found.append(Span(kind, match.start(), match.end(), True))

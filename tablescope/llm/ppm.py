@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
+from tablescope.llm.common import read_documents, shared, small_batches, staged, text_bytes
 
 ORDER = 5                # bytes of context
 MAX_NODES = 2_000_000    # longest trie nodes whose costs are sent to every executor; others are joined
@@ -227,20 +227,20 @@ def window_costs(counted: DataFrame, order: int = ORDER) -> DataFrame:
     ending = (order + 1) // 2
     short = (counted.filter("learned > 0").groupBy(F.expr(f"code & {2 ** (8 * ending) - 1}").alias("code"))
              .agg(F.sum("learned").alias("n")).toArrow())
-    shared = counted.sparkSession.sparkContext.broadcast(Trie(shorter_counts(
+    base = shared(counted.sparkSession, Trie(shorter_counts(
         short.column("code").to_numpy().view(np.uint64), short.column("n").to_numpy(), range(ending))))
 
-    def priced(parts):
+    def priced(parts, short):
         codes, uses, learned = (np.concatenate(column) for column in zip(*parts))
         known = learned > 0
-        trie = Trie(shorter_counts(codes[known], learned[known], range(ending, order + 1)), shared.value)
+        trie = Trie(shorter_counts(codes[known], learned[known], range(ending, order + 1)), short)
         costs = trie.log10(codes)
         for i in range(0, len(codes), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(x[i:i + 100_000]) for x in (codes.view(np.int64), uses, costs)],
                                              ["code", "n", "cost"])
 
     def run(batches):
-        parts, size = [], 0
+        parts, size, short = [], 0, base()
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -249,13 +249,13 @@ def window_costs(counted: DataFrame, order: int = ORDER) -> DataFrame:
             group = lowest_bytes(codes >> np.uint64(8), ending)
             cut = int(np.searchsorted(group, group[-1]))  # where the last group of the batch begins
             if cut and size > TOGETHER:
-                yield from priced([*parts, (codes[:cut], uses[:cut], learned[:cut])])
+                yield from priced([*parts, (codes[:cut], uses[:cut], learned[:cut])], short)
                 codes, uses, learned = codes[cut:], uses[cut:], learned[cut:]
                 parts, size = [], 0
             parts.append((codes, uses, learned))
             size += len(codes)
         if parts:
-            yield from priced(parts)
+            yield from priced(parts, short)
 
     group = F.expr(f"shiftright(code, 8) & {2 ** (8 * ending) - 1}")
     return (counted.select("code", "n", "learned").repartition(group).sortWithinPartitions(group)
@@ -289,12 +289,12 @@ def score(docs: DataFrame, learn_from, order: int = ORDER, max_nodes: int = MAX_
     total, distinct = total + ends, distinct + (ends > 0)
     frequent = most_frequent(counts, max_words).toArrow().sort_by("word")
     common = most_frequent(costs, max_nodes).toArrow().sort_by("code")
-    shared = spark.sparkContext.broadcast((
+    tables = spark.sparkContext.broadcast((
         common.column("code").to_numpy().view(np.uint64), common.column("cost").to_numpy(),
         np.argsort(common.column("n").to_numpy()), frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
 
     def run(batches):
-        top, prices, by_use, words, numbers = shared.value
+        top, prices, by_use, words, numbers = tables.value
         lookup, memo = Lookup(top[by_use], prices[by_use]), {}
         for batch in small_batches(batches, 300):
             if not batch.num_rows:

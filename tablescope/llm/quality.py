@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import document_key, read_documents, small_batches, staged, text_bytes
+from tablescope.llm.common import document_key, read_documents, shared, small_batches, staged, text_bytes
 from tablescope.llm.ppm import Scorer, find, lowest_bytes, windows
 
 ORDER = 4             # bytes of context
@@ -100,10 +100,10 @@ def costs(docs: DataFrame, model: KneserNey, toxic: KneserNey | None = None) ->
     few words count as much in a long text as in a short one; 0 without that model.
     """
     models = [(m, m.levels[-1].grams, m.log10(m.levels[-1].grams).astype(np.float32)) for m in (model, toxic) if m]
-    order, shared = len(model.levels) - 1, docs.sparkSession.sparkContext.broadcast(models)
+    order, given = len(model.levels) - 1, shared(docs.sparkSession, models)
 
     def run(batches):
-        scorer, *others = (Scorer(*m) for m in shared.value)
+        scorer, *others = (Scorer(*m) for m in given())
         for batch in small_batches(batches, 500):
             if batch.num_rows:
                 texts = [plain(t) for t in text_bytes(batch.column(2))]
