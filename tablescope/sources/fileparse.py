@@ -9,6 +9,7 @@ everything after parsing (counts, distinct values, joins) is done by Spark.
 from __future__ import annotations
 
 import csv
+import datetime
 import importlib.util
 import io
 import json
@@ -243,6 +244,68 @@ def read_error(extension: str, data: bytes):
     return None
 
 
+def _cell_text(value) -> tuple[str | None, bool]:
+    """A value as text, and whether it was text (or no single value) in its file."""
+    if value is None:
+        return None, False
+    if isinstance(value, bool):
+        return str(value).lower(), False
+    if isinstance(value, (int, float)):
+        return ("1e999" if value == float("inf") else "-1e999" if value == float("-inf") else repr(value)), False
+    if isinstance(value, str):
+        return _string(value), True
+    if isinstance(value, (datetime.datetime, datetime.date)):
+        return value.isoformat(), True
+    return str(value), True
+
+
+def _delimited_records(text: str, sep: str):
+    header, *rest = records(text, sep) or [[]]
+    if header:
+        yield 0, [(name, None, False) for name in header]
+    for number, record in enumerate(rest, start=1):
+        yield number, [(name, value or None, False) for name, value in zip(header, [*record, *[None] * len(header)])]
+
+
+def file_records(extension: str, data: bytes, sniff: bool = True):
+    """``(record_no, cells)`` of one stored file, a cell being ``(column, text, is text in the file)``.
+
+    Record 0 holds the declared columns: with no text, or for Parquet with their type.
+    """
+    if extension == "json":
+        for number, (ok, record) in enumerate(json_documents(decode(data)), start=1):
+            if ok and isinstance(record, dict):
+                yield number, [(_string(name), *_cell_text(value)) for name, value in record.items()]
+    elif extension == "parquet":
+        table = read_parquet_bytes(data)
+        if table is not None:
+            yield 0, [(f.name, sql_type(f.type), True) for f in table.schema]
+            number = 0
+            for batch in table.to_batches(max_chunksize=10_000):
+                for number, row in enumerate(zip(*(c.to_pylist() for c in batch.columns)), start=number + 1):
+                    yield number, [(name, *_cell_text(value)) for name, value in zip(table.column_names, row)]
+    elif extension == "pdf":
+        for _, number, line in pdf_lines("", data):
+            yield number + 1, [("text_content", line, True)]
+    elif extension == "csv" and not sniff:
+        yield from _delimited_records(decode(data), ",")
+    elif extension in ("csv", "txt") and (sep := detect_delimiter(extension, data)[0] or "," * (extension == "csv")):
+        yield from _delimited_records(decode(data), sep)
+    elif extension != "xlsx":
+        for number, line in enumerate(text_lines(decode(data)), start=1):
+            yield number, [("text_content", line, True)]
+
+
+def sql_type(arrow_type) -> str:
+    """The short SQL name of an Arrow type; every timestamp is ``timestamp``."""
+    from pyspark.errors import PySparkException
+    from pyspark.sql.pandas.types import from_arrow_type
+    try:
+        return from_arrow_type(arrow_type).simpleString().replace("timestamp_ntz", "timestamp")
+    except PySparkException:
+        return str(arrow_type)
+
+
 # --- PDF text -----------------------------------------------------------------
 
 _OBJ = re.compile(rb"(\d+)\s+(\d+)\s+obj\b(.*?)endobj", re.S)
