@@ -9,6 +9,7 @@ from tablescope.functions.columns import numeric_columns, string_columns
 from tablescope.operators import clustering as clu
 from tablescope.operators import features as feat
 from tablescope.operators import patterns as pat
+from tablescope.operators import recommendations
 from tablescope.operators import regression as reg
 from tablescope.sources.tables import read_table
 
@@ -26,6 +27,18 @@ def linear_regression_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.linear_regression_by_group(read_table(spark, data_dir, "samples"), "file_id")
 
 
+def predict_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels for the samples that lack one, from the least squares fit over all that have one."""
+    found = reg.predict_missing(read_table(spark, data_dir, "samples"), "label", FEATURES)
+    return found.select("sample_id", "file_id", *FEATURES, "prediction")
+
+
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every transaction basket, the items that strong association rules imply and it does not hold."""
+    baskets = feat.baskets_from_string(read_table(spark, data_dir, "samples"), keep=["sample_id"])
+    return recommendations.recommend(baskets).select("sample_id", "recommended")
+
+
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge fit of the first numeric column of bank_calls on its second."""
     bank = read_table(spark, data_dir, "bank_calls")

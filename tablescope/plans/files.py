@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablescope.session import work_path
 from tablescope.sources import blobs as bl
+from tablescope.sources import records
+from tablescope.sources.loading import SampleTables
 from tablescope.sources.tables import read_table
 
 
@@ -22,6 +25,18 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.file_manifest(_blobs(spark, data_dir))
 
 
+def stored_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every stored CSV, JSON and Parquet file."""
+    return records.column_types(_blobs(spark, data_dir))
+
+
+def load_stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all stored JSON and Parquet files into one samples table and a quarantine, and read both back."""
+    tables = SampleTables(spark, work_path(spark, "stored_samples"))
+    tables.load(_blobs(spark, data_dir), read_table(spark, data_dir, "uploads"))
+    return tables.read()
+
+
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored CSV file as (record, column, value) text fields."""
     return bl.scan_csv(_blobs(spark, data_dir))
