@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from tablescope.functions.keys import admitted, extension, file_name, upload_file_id
 from tablescope.operators import jobs as jobops
-from tablescope.sources.versions import latest, new_version
+from tablescope.session import checkpoint_root
+from tablescope.sources.versions import latest, new_version, read_if_written
 
 MANIFEST_COLUMNS = ("path", "file_id", "filename", "extension", "size", "admitted", "modification_time")
 
@@ -31,57 +32,124 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
 # --- daily roll-up ------------------------------------------------------------
 
 def first_arrivals_stream(samples: DataFrame) -> DataFrame:
-    """Per ``sample_id``: its first arrival (smallest ``ingested_at``) and its latest arrival.
+    """Per ``sample_id``: its first arrival so far, and when it was first and last read.
 
-    A streaming aggregate: the state store keeps one small row per sample id,
-    partitioned by key across tasks, and each micro-batch emits the ids it touched.
+    The first arrival has the smallest ``ingested_at``, then file_id, timestamp and value; ``read_at`` is the time of
+    the micro-batch that read it.  The state store keeps one small row per sample, and each micro-batch emits the
+    samples it touched.
     """
-    return samples.groupBy("sample_id").agg(
-        F.min(F.struct("ingested_at", "timestamp", "value")).alias("first"),
-        F.max("ingested_at").alias("last_at"))
+    ties = [c for c in ("file_id", "timestamp", "value") if c in samples.columns]
+    return samples.withColumn("read_at", F.current_timestamp()).groupBy("sample_id").agg(
+        F.min(F.struct("ingested_at", *ties, "read_at")).alias("first"),
+        F.min("read_at").alias("known_since"), F.max("read_at").alias("touched_at"))
 
 
-def _counted(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """Ids of the samples that the batches before ``batch_id`` have counted."""
-    seen = spark.read.parquet(f"{table}/seen").where(F.col("batch_id") < batch_id)
-    return latest(seen, "attempt", ["batch_id"]).select("sample_id")
+class DailyTable:
+    """Per-day statistics as partial sums, and the samples behind them.
+
+    Each micro-batch adds a folder ``batch_id=<n>/attempt=<id>`` to ``partials`` and ``samples``; readers take each
+    batch's newest attempt, so a replayed batch counts once.  ``samples`` lists what a batch has counted, and with
+    ``counts`` false what it has taken back.  A day that lost a sample is written whole; older partials of it are
+    then out of date.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame | None:
+        found = read_if_written(self.spark, f"{self.path}/{name}")
+        return None if found is None else latest(found, "attempt", ["batch_id"])
+
+    def _counted(self, before: int) -> DataFrame | None:
+        """The samples that count after all batches before this one."""
+        found = self._read("samples")
+        if found is None:
+            return None
+        found = found.where(F.col("batch_id") < before)
+        back = found.where("NOT counts").select("sample_id", F.col("batch_id").alias("gone_at"))
+        # A sample taken back in one batch counts with its new value from that batch on.
+        return found.where("counts").join(back.groupBy("sample_id").agg(F.max("gone_at").alias("gone_at")), "sample_id", "left").where(
+            F.col("gone_at").isNull() | (F.col("batch_id") >= F.col("gone_at"))).select("sample_id", "ts", "v")
+
+    def update(self, touched: DataFrame, batch_id: int) -> None:
+        """Count the samples whose first arrival is in this batch, and take back what an earlier batch counted for them."""
+        attempt = new_version()
+        folder = f"batch_id={batch_id}/attempt={attempt}"
+        now = touched.agg(F.max("touched_at")).first()[0]
+        parts = self._read("partials")
+        last = parts.where(F.col("batch_id") < batch_id).agg(F.max("read_at")).first()[0] if parts is not None else None
+        found = touched.select("sample_id", F.col("first.timestamp").alias("ts"), F.col("first.value").alias("v"),
+                               (F.col("first.read_at") == F.col("touched_at")).alias("changed"),
+                               (F.col("known_since") == F.col("touched_at")).alias("unknown"))
+        # Should the clock have gone back, reading times tell nothing, and all touched samples are looked up.
+        sure = last is None or now is None or now > last
+        if sure:
+            found = found.where("changed")
+        again = found.where("NOT unknown") if sure else found
+        counted = None if again.isEmpty() else self._counted(batch_id)
+        new, back = found.select("sample_id", "ts", "v"), None
+        if counted is not None:
+            same = F.col("old.ts").eqNullSafe(F.col("new.ts")) & F.col("old.v").eqNullSafe(F.col("new.v"))
+            pairs = counted.alias("old").join(again.alias("new"), "sample_id").select("sample_id", "old.ts", "old.v", same.alias("same")).persist()
+            new = new.join(pairs.where("same").select("sample_id"), "sample_id", "left_anti")
+            back = pairs.where("NOT same").select("sample_id", "ts", "v")
+        rows = new.withColumn("counts", F.lit(True))
+        if back is not None:
+            rows = rows.unionByName(back.withColumn("counts", F.lit(False)))
+        rows.write.parquet(f"{self.path}/samples/{folder}")
+        written = self.spark.read.parquet(f"{self.path}/samples/{folder}")
+        added = written.where("counts")
+        partial = self._sums(added, False, now)
+        if back is not None and not back.isEmpty():
+            # One row per calendar day at most.
+            days = F.broadcast(written.where("NOT counts").select(F.to_date("ts").alias("day")).distinct())
+            of_lost = F.col("date").eqNullSafe(F.col("day"))
+            gone = written.where("NOT counts").select("sample_id")
+            every = counted.join(gone, "sample_id", "left_anti").unionByName(added.select("sample_id", "ts", "v"))
+            whole = self._sums(every.join(days, F.to_date("ts").eqNullSafe(F.col("day")), "left_semi"), True, now)
+            empty = days.join(whole, of_lost, "left_anti").select(
+                F.col("day").alias("date"), F.lit(0).cast("long").alias("rows"), *[F.lit(None).cast("double").alias(c) for c in ("sum", "min", "max")],
+                F.lit(0).cast("long").alias("count"), F.lit(True).alias("whole"), F.lit(now).cast("timestamp").alias("read_at"))
+            partial = partial.join(days, of_lost, "left_anti").unionByName(whole).unionByName(empty)
+        partial.write.parquet(f"{self.path}/partials/{folder}")
+
+    @staticmethod
+    def _sums(rows: DataFrame, whole: bool, now) -> DataFrame:
+        return rows.groupBy(F.to_date("ts").alias("date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("v").alias("sum"), F.min("v").alias("min"), F.max("v").alias("max"),
+            F.count("v").alias("count")).select("*", F.lit(whole).alias("whole"), F.lit(now).cast("timestamp").alias("read_at"))
+
+    def read(self) -> DataFrame:
+        """Current statistics per day, merged from every batch's partials."""
+        parts = self._read("partials")
+        whole = parts.where("whole").groupBy("date").agg(F.max("batch_id").alias("from")).select(F.col("date").alias("day"), "from")
+        merged = (parts.join(whole, F.col("date").eqNullSafe(F.col("day")), "left").where(F.col("from").isNull() | (F.col("batch_id") >= F.col("from")))
+                  .groupBy("date").agg(F.sum("rows").alias("rows"), F.sum("sum").alias("sum"), F.sum("count").alias("count"),
+                                       F.min("min").alias("min"), F.max("max").alias("max")).where("rows > 0"))
+        return merged.select("date", "sum", F.try_divide(F.col("sum"), F.col("count")).alias("avg"), "min", "max", F.col("count").cast("bigint").alias("count"))
 
 
 def start_daily_rollup(samples: DataFrame, table: str, checkpoint: str,
                        trigger_once: bool = True) -> StreamingQuery:
     """Keep per-day statistics of samples up to date as they arrive, each sample counted once.
 
-    A sample is new if no earlier batch has counted its id, whatever its arrival time says, so files may
-    come in any order.  Each batch writes mergeable per-day partials (sum, count, min, max) of its new
-    samples to ``<table>/partials/batch_id=<n>`` and their ids to ``<table>/seen``, each write in a new
-    ``attempt=<id>`` folder; readers take each batch's newest attempt, so a replayed batch adds the same
-    rows once more without double counting.  Late rows count in their own day.
+    Files may come in any order: of several deliveries of a sample the first arrival counts, and if that is
+    read after another one, the value counted before is taken back.  Late rows count in their own day.  Earlier
+    samples are only read again for the days and samples that this concerns.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Written twice below; without this the stateful stage would run for each write.
-        rows = batch.select("sample_id", F.col("first.timestamp").alias("ts"), F.col("first.value").alias("v")).persist()
-        try:
-            new = rows.join(_counted(spark, table, batch_id), "sample_id", "left_anti") if batch_id else rows
-            partial = new.groupBy(F.to_date("ts").alias("date")).agg(
-                F.sum("v").alias("sum"), F.count("v").alias("count"), F.min("v").alias("min"), F.max("v").alias("max"))
-            attempt = new_version()
-            partial.write.parquet(f"{table}/partials/batch_id={batch_id}/attempt={attempt}")
-            new.select("sample_id").write.parquet(f"{table}/seen/batch_id={batch_id}/attempt={attempt}")
-        finally:
-            rows.unpersist()
-
-    updates = first_arrivals_stream(samples).writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(updates, checkpoint, trigger_once)
+    daily = DailyTable(samples.sparkSession, table)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Read several times below; without this the stateful stage would run for each.
+        checkpoint_root(batch.sparkSession)
+        daily.update(batch.checkpoint(), batch_id)
+
+    return _start(first_arrivals_stream(samples).writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger_once)
 
 
 def read_daily_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """Current per-day statistics, merged from every batch's partials."""
-    parts = latest(spark.read.parquet(f"{table}/partials"), "attempt", ["batch_id"])
-    merged = parts.groupBy("date").agg(F.sum("sum").alias("sum"), F.sum("count").alias("count"),
-                                       F.min("min").alias("min"), F.max("max").alias("max"))
-    return merged.select("date", "sum", F.try_divide(F.col("sum"), F.col("count")).alias("avg"),
-                         "min", "max", F.col("count").cast("bigint").alias("count"))
+    """Current per-day statistics of a table kept by ``start_daily_rollup``."""
+    return DailyTable(spark, table).read()
 
 
 # --- per-file sample quality --------------------------------------------------

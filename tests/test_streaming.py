@@ -1,7 +1,9 @@
+import math
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.plans import files, streams
 from tablescope.plans.streams import STREAM_DAILY_ROLLUP_SQL as DEDUP_DAILY_SQL
@@ -141,3 +143,40 @@ def test_sample_that_arrives_behind_newer_files_counts(spark, scratch):
         sj.start_daily_rollup(stream, table, checkpoint).awaitTermination()
     got = sj.read_daily_rollup(spark, table).collect()
     assert [(r["sum"], r["count"]) for r in got] == [(111.0, 3)]
+
+
+def test_daily_rollup_is_the_same_in_any_file_order(spark, scratch):
+    """Made-up deliveries: earlier arrivals read later, ties in every column, NULL, NaN and a day left empty."""
+    import datetime
+    schema = "sample_id long, file_id string, timestamp timestamp_ntz, value double, ingested_at timestamp_ntz"
+
+    def at(day, hour=0):
+        return datetime.datetime(2024, 1, day, hour)
+
+    files = [
+        [(1, "f", at(3), 5.0, at(9)), (2, "f", at(3), 7.0, at(9)), (3, "g", at(4), 1.0, at(9)), (4, "a", at(5), math.nan, at(9)), (6, "f", None, 2.0, at(9))],
+        [(1, "f", at(3), 50.0, at(8)), (2, "a", at(4), 70.0, at(9)), (3, "g", at(4), None, at(9)), (4, "a", at(5), 3.0, at(9)), (5, "f", at(6), 4.0, at(9))],
+        [(1, "f", at(3), 5.0, at(9)), (2, "a", at(4), 70.0, at(10)), (5, "f", at(7), 8.0, at(2)), (6, "f", at(7), 1.0, at(2))],
+    ]
+    results = []
+    for turn, order in enumerate([(0, 1, 2), (1, 0, 2), (2, 1, 0)]):
+        base = f"{scratch}/{turn}"
+        for i in order:
+            spark.createDataFrame(files[i], schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+            stream = spark.readStream.schema(schema).parquet(f"{base}/in")
+            sj.start_daily_rollup(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+        results.append(sorted(map(str, sj.read_daily_rollup(spark, f"{base}/table").collect())))
+    want = {"2024-01-03": (50.0, 1), "2024-01-04": (70.0, 1), "2024-01-05": (3.0, 1), "2024-01-07": (9.0, 2)}
+    got = {str(r["date"]): (r["sum"], r["count"]) for r in sj.read_daily_rollup(spark, f"{scratch}/0/table").collect()}
+    assert got == want and all(r == results[0] for r in results)
+
+
+def test_daily_rollup_when_the_clock_goes_back(spark, scratch, monkeypatch):
+    schema = "sample_id long, file_id string, timestamp timestamp_ntz, value double, ingested_at timestamp_ntz"
+    rows = spark.createDataFrame([(1, "f", None, 5.0, None), (2, "f", None, 6.0, None)], schema)
+    table = sj.DailyTable(spark, scratch)
+    for batch, (ids, time) in enumerate([((1,), "2024-01-02"), ((1, 2), "2024-01-01")]):
+        touched = rows.where(F.col("sample_id").isin(*ids)).select("sample_id", F.struct("timestamp", "value", F.lit(time).cast("timestamp").alias(
+            "read_at")).alias("first"), F.lit(time).cast("timestamp").alias("known_since"), F.lit("2024-01-02").cast("timestamp").alias("touched_at"))
+        table.update(touched, batch)
+    assert [(r["sum"], r["count"]) for r in table.read().collect()] == [(11.0, 2)]
