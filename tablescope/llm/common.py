@@ -111,8 +111,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> F.Column:
     """A name for a row that outlives its place in a table: a digest of id and text, NULLs included."""
-    return F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("null")), F.lit(":"),
-                          F.coalesce(F.col(text_col), F.lit(""))))
+    return F.md5(F.concat(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("null")), F.lit(":"),
+                          F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
 
 
 class WordHasher:

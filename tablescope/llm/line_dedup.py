@@ -108,8 +108,8 @@ def later_sets(lines: DataFrame, firsts: DataFrame, docs: DataFrame, similarity:
     together = Window.partitionBy("word")
     several = (words.withColumn("last", F.max("set").over(together)).withColumn("least", F.min("set").over(together))
                .filter("last != least").drop("last", "least").distinct())
-    shared = staged(several.join(firsts.select("set", "id", "line"), "set").withColumn(
-        "first", F.min(F.struct("id", "line", "set", "size", "at")).over(together)), "shared-words")
+    shared = staged(several.join(firsts.select("set", "id", "print", "line"), "set").withColumn(
+        "first", F.min(F.struct("id", "print", "line", "set", "size", "at")).over(together)), "shared-words")
 
     def possible(size, at, other_size, other_at):
         return F.least(size - at, other_size - other_at) >= shared_words(size, other_size, similarity)
@@ -118,11 +118,11 @@ def later_sets(lines: DataFrame, firsts: DataFrame, docs: DataFrame, similarity:
         F.col("size"), F.col("at"), F.col("first.size"), F.col("first.at")))
     settled = verified(lead.select("set", F.col("first.set").alias("other")), firsts, docs, similarity)
     left = shared.drop("first").join(settled, "set", "left_anti")
-    right = shared.select("word", *[F.col(c).alias(f"other_{c}") for c in ("id", "line", "set", "size", "at")],
+    right = shared.select("word", *[F.col(c).alias(f"other_{c}") for c in ("id", "print", "line", "set", "size", "at")],
                           F.col("first.set").alias("lead"))
     pairs = left.join(right, "word").filter(
         (F.col("set") != F.col("other_set")) & (F.col("other_set") != F.col("lead"))
-        & (F.struct("other_id", "other_line") < F.struct("id", "line"))
+        & (F.struct("other_id", "other_print", "other_line") < F.struct("id", "print", "line"))
         & possible(F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at")))
     rest = verified(pairs.select("set", F.col("other_set").alias("other")), firsts, docs, similarity)
     return settled.union(rest)
@@ -132,27 +132,28 @@ def drop_repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY, id_c
                         text_col: str = "text") -> DataFrame:
     """``docs`` with the later ones of similar lines cut from the text, and columns n_lines and n_removed.
 
-    A line goes if an earlier one, by id (NULL first) and line number, has a set of words with a Jaccard
-    similarity of ``similarity`` or more.  Lines without words stay.  Rows with equal id and text are
-    treated alike; a NULL text stays NULL.
+    A line goes if an earlier one, by id (NULL first), hash of the text and line number, has a set of words with a
+    Jaccard similarity of ``similarity`` or more.  Lines without words stay.  Rows with equal id and text are
+    treated alike; a NULL text stays NULL.  An empty table stays empty.  Columns of ``docs`` that are called n_lines or
+    n_removed are replaced.
     """
     first_id = -2 ** 63
-    keyed = docs.withColumns({"~id": F.coalesce(F.col(id_col).cast("long"), F.lit(first_id)),
-                              "~print": F.xxhash64(F.col(text_col))})
-    texts = keyed.select(F.col("~id").alias("id"), F.col("~print").alias("print"), F.col(text_col).alias("text"))
+    keyed = docs.withColumns({"~id": F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(first_id)),
+                              "~print": F.xxhash64(F.col(f"`{text_col}`"))})
+    texts = keyed.select(F.col("~id").alias("id"), F.col("~print").alias("print"), F.col(f"`{text_col}`").alias("text"))
     lines = staged(line_sets(texts, similarity), "lines")
     firsts = staged(lines.groupBy("set", "id", "print").agg(F.min("line").alias("line")).groupBy("set").agg(
-        F.min("id").alias("id"), F.min_by("print", "id").alias("print"), F.min_by("line", "id").alias("line")), "first-lines")
+        F.min(F.struct("id", "print", "line")).alias("first")).select("set", "first.*"), "first-lines")
     later = later_sets(lines, firsts, texts, similarity).withColumn("later", F.lit(True))
-    firsts = firsts.join(later, "set", "left").select("set", F.col("id").alias("first_id"), F.col("line").alias("first_line"), "later")
+    firsts = firsts.join(later, "set", "left").select("set", F.struct("id", "print", "line").alias("first"), "later")
     gone = (lines.select("id", "print", "line", "set").join(firsts, "set")
-            .filter(F.col("later") | (F.col("id") != F.col("first_id")) | (F.col("line") != F.col("first_line")))
+            .filter(F.col("later") | (F.struct("id", "print", "line") != F.col("first")))
             .groupBy(F.col("id").alias("~id"), F.col("print").alias("~print")).agg(F.collect_set("line").alias("~gone")))
-    parts = F.split(F.col(text_col), "\n")
+    parts = F.split(F.col(f"`{text_col}`"), "\n")
     kept = F.filter(parts, lambda _, i: ~F.array_contains("~gone", i))
     return keyed.join(staged(gone, "removed-lines"), ["~id", "~print"], "left").select(
-        *[F.when(F.col("~gone").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c)
-          for c in docs.columns],
+        *[F.when(F.col("~gone").isNull(), F.col(f"`{c}`")).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(f"`{c}`")
+          for c in docs.columns if c not in ("n_lines", "n_removed")],
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.coalesce(F.size("~gone"), F.lit(0)).alias("n_removed"))
 
 

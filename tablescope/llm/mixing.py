@@ -84,7 +84,7 @@ def hash_thresholds(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _hash(id_col: str, text_col: str) -> F.Column:
-    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))), 64 - HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))), 64 - HASH_BITS)
 
 
 def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
     agree and a larger budget keeps all that a smaller one took.  Rows with equal id and text are
     taken together.  A NULL source is a source of its own; an empty table gives an empty plan.
     """
-    rows = staged(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              word_count(F.col(text_col)).alias("size"), _hash(id_col, text_col).alias("hash")), "mix-documents")
+    rows = staged(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
+                              word_count(F.col(f"`{text_col}`")).alias("size"), _hash(id_col, text_col).alias("hash")), "mix-documents")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = hash_thresholds(rows.select("source", "size", "hash"), source_targets(sizes, weights, budget, max_repeats))
     return _with_copies(rows, sources).select("id", "size", "source_size", "target", "copies"), sources
@@ -112,7 +112,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """``docs`` (doc_id, text, source and any other columns) with each row as often as the mix takes it."""
     _, sources = mix(docs, **options)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source"), _hash("doc_id", "text").alias("hash"))
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), F.col("source"), _hash("doc_id", "text").alias("hash"))
     return _with_copies(rows, sources).select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")
 
 

@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
     # Row numbers may change when a task runs again, so they are written down with what was found.
     rows = staged(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(owner_col).alias("owner"), F.col(repo_col).alias("repo"),
-        F.struct(*[c for c in docs.columns if c != text_col]).alias("doc"), matches(F.col(text_col), kinds).alias("found")),
+        F.struct(*[f"`{c}`" for c in docs.columns if c != text_col]).alias("doc"), matches(F.col(text_col), kinds).alias("found")),
         "secret-matches")
     found = staged(located(rows.drop("doc"), kinds), "secrets")
     judged = found.join(ownership(found), "secret").withColumn(

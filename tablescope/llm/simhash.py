@@ -43,8 +43,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
                                              ["id", "key", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), document_key(id_col, text_col).alias("key"),
-                       F.col(text_col).alias("text"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), document_key(id_col, text_col).alias("key"),
+                       F.col(f"`{text_col}`").alias("text"))
     return rows.mapInArrow(run, "id long, key string, fp long")
 
 
@@ -145,7 +145,7 @@ def first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     keyed = docs.withColumn("~key", document_key())
     single = keyed.join(kept.filter("copies = 1").select("~key"), "~key", "left_semi")
     repeated = keyed.join(kept.filter("copies > 1").select("~key"), "~key", "left_semi").dropDuplicates(["~key"])
-    return single.union(repeated).select(*docs.columns)
+    return single.union(repeated).select(*[f"`{c}`" for c in docs.columns])
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
