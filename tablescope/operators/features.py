@@ -7,7 +7,7 @@ standard deviations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.frames import local_frame
@@ -98,20 +98,28 @@ def complete(df: DataFrame, columns: list[str]) -> Column:
     return cond
 
 
-def assemble_features(df: DataFrame, feature_cols: list[str], label_col: str = "label",
-                      keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns, ``features`` as array<double> and the label, for complete rows only."""
-    rows = df.where(complete(df, [label_col, *feature_cols]))
+def finite(columns: list[str]) -> Column:
+    """All named columns hold a number: not NULL, NaN or infinite."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.coalesce(F.abs(col(c).cast("double")) < float("inf"), F.lit(False))
+    return cond
+
+
+def assemble_features(df: DataFrame, feature_cols: list[str], label_col: str = "label", keep: list[str] | None = None,
+                      observation: Observation | str = "assemble_features") -> DataFrame:
+    """``keep`` columns, ``features`` as array<double> and the label, for complete rows only.
+
+    The scan that gives the rows also counts those it leaves out: pass an ``Observation`` and read its
+    ``dropped_rows`` after the first action, or listen for the name.
+    """
+    whole = complete(df, [label_col, *feature_cols])
+    rows = df.observe(observation, F.count_if(~whole).alias("dropped_rows")).where(whole)
     return rows.select(*[col(c) for c in (keep or [])],
                        F.array(*[col(c).cast("double") for c in feature_cols]).alias("features"),
                        col(label_col).cast("double").alias(label_col))
 
 
-def incomplete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: how many rows a complete-rows filter drops."""
-    return df.agg(F.count_if(~complete(df, columns)).alias("dropped_rows"))
-
-
 def feature_stddevs(df: DataFrame, feature_cols: list[str]) -> DataFrame:
     """One row of sample standard deviations ``s0, s1, ...`` of the features."""
     return df.agg(*[F.stddev_samp(col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(feature_cols)])

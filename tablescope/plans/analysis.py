@@ -54,7 +54,7 @@ def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete samples' features divided by their sample standard deviations, as p0, p1."""
     samples = read_table(spark, data_dir, "samples")
-    rows = samples.where(feat.complete(samples, ["label", *FEATURES]))
+    rows = samples.where(feat.complete(samples, ["label"]) & feat.finite(FEATURES))
     points = feat.scale_features(rows, FEATURES).select(
         *[F.col("scaled_features")[i].alias(d) for i, d in enumerate(DIMS)])
     return clu.materialise_points(points, DIMS)

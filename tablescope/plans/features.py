@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tablescope.operators import features as feat
 from tablescope.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 FEATURES = ["feature1", "feature2"]
 
@@ -34,12 +32,10 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.split_table(read_table(spark, data_dir, "samples"), "sample_id", 80, 42)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vectors of complete samples; logs how many incomplete rows were dropped."""
+def assemble_features(spark: SparkSession, data_dir: str, observation: Observation | str = "assemble_features") -> DataFrame:
+    """Feature vectors of complete samples; an ``observation`` learns how many incomplete rows were dropped."""
     samples = read_table(spark, data_dir, "samples")
-    dropped = feat.incomplete_rows(samples, ["label", *FEATURES]).collect()[0]["dropped_rows"]
-    log.info("assemble_features: dropped %d incomplete rows", dropped)
-    return feat.assemble_features(samples, FEATURES, "label", keep=["sample_id"])
+    return feat.assemble_features(samples, FEATURES, "label", keep=["sample_id"], observation=observation)
 
 
 def complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:

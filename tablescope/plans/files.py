@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.session import work_path
+from tablescope.session import kept_path
 from tablescope.sources import blobs as bl
 from tablescope.sources import records
 from tablescope.sources.loading import SampleTables
@@ -32,7 +32,7 @@ def stored_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all stored JSON and Parquet files into one samples table and a quarantine, and read both back."""
-    tables = SampleTables(spark, work_path(spark, "stored_samples"))
+    tables = SampleTables(spark, kept_path(spark, "stored_samples"))
     tables.load(_blobs(spark, data_dir), read_table(spark, data_dir, "uploads"))
     return tables.read()
 

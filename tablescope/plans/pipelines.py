@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import numeric_columns, string_columns, time_like_columns
+from tablescope.functions.columns import col, numeric_columns, string_columns, time_like_columns
 from tablescope.operators import clustering as clu
 from tablescope.operators import features as feat
 from tablescope.operators import patterns as pat
@@ -130,7 +130,7 @@ def _clusters(points, run_id, name, k, max_iter, dims=("p0", "p1")):
 
 
 def _kmeans_scaled(df, run_id, label, features):
-    rows = df.where(feat.complete(df, [label, *features]))
+    rows = df.where(feat.complete(df, [label]) & feat.finite(features))
     points = feat.scale_features(rows, features).select(
         F.col("scaled_features")[0].alias("p0"), F.col("scaled_features")[1].alias("p1"))
     return _clusters(points, run_id, "kmeans_clustering", 3, 20)
@@ -229,8 +229,8 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
     """With no configuration: profile, then cluster, regress, mine patterns and roll up
     on columns picked by role and position; ends with elapsed time and rows per second.
 
-    Tables with fewer than ``min_rows`` rows skip regression and pattern mining;
-    tables with fewer than two numeric (or string) columns skip the analyses that
+    Tables with fewer than ``min_rows`` rows skip the regression; rows with a missing or infinite value in one of
+    its two columns take no part in clustering; tables with fewer than two numeric (or string) columns skip the analyses that
     need them rather than inventing constant columns.
     """
     spark = df.sparkSession
@@ -252,8 +252,7 @@ def auto_analyze_table(df: DataFrame, run_id: str | None = None, min_rows: int =
 
     if len(nums) >= 2:
         a, b = nums[:2]
-        points = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-            F.col(a).cast("double").alias("p0"), F.col(b).cast("double").alias("p1"))
+        points = df.where(feat.finite([a, b])).select(col(a).cast("double").alias("p0"), col(b).cast("double").alias("p1"))
         tasks.append((spark, run_id, "ml_results", "kmeans_clustering",
                       lambda: _clusters(points, run_id, "kmeans_clustering", 3, 10)))
         if rows >= min_rows:

@@ -9,17 +9,18 @@ from tablescope.operators import jobs as jobops
 from tablescope.operators import results as resops
 from tablescope.operators import samples as smp
 from tablescope.operators import uploads as upl
-from tablescope.session import work_path
+from tablescope.session import kept_path
 from tablescope.sources import sinks
 from tablescope.sources.tables import read_table
+from tablescope.sources.versions import latest, write_version
 
 
 def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of every sample, written to a table and read back."""
     first = smp.first_arrivals(read_table(spark, data_dir, "samples"))
-    path = work_path(spark, "dedup_samples")
-    first.write.parquet(path)
-    return spark.read.parquet(path)
+    path = kept_path(spark, "dedup_samples")
+    write_version(first, path)
+    return latest(spark.read.parquet(path))
 
 
 def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def value_outliers_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intake decisions, written to a manifest and a quarantine table and read back from them."""
     decisions = upl.intake(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "file_blobs"))
-    base = work_path(spark, "upload_intake")
+    base = kept_path(spark, "upload_intake")
     manifest, quarantine = f"{base}/manifest", f"{base}/quarantine"
     upl.write_intake(decisions, manifest, quarantine)
     return upl.read_intake(spark, manifest, quarantine)
@@ -84,7 +85,7 @@ def jobs_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole status log into a fresh job-state table and read the state back."""
     jobs = read_table(spark, data_dir, "jobs")
-    table = jobops.JobStateTable(spark, work_path(spark, "job_state"))
+    table = jobops.JobStateTable(spark, kept_path(spark, "job_state"))
     table.merge(jobs, read_table(spark, data_dir, "job_updates"))
     return table.read(jobs)
 
@@ -121,7 +122,7 @@ def algorithm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run's current results partitioned by run and read all of them back."""
-    store = sinks.ResultsStore(spark, work_path(spark, "results"))
+    store = sinks.ResultsStore(spark, kept_path(spark, "results"))
     store.write(resops.current_results(read_table(spark, data_dir, "run_results")))
     return store.read().select(*resops.RESULT_COLUMNS)
 
@@ -147,14 +148,14 @@ _EXPORT_SCHEMA = ("run_id string, section string, analysis string, item string,
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current results as JSON Lines and read the files back."""
-    path = work_path(spark, "export_json")
+    path = kept_path(spark, "export_json")
     sinks.export_json(resops.current_results(read_table(spark, data_dir, "run_results")), path)
     return sinks.read_json_export(spark, path, _EXPORT_SCHEMA)
 
 
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current results as CSV with a header and read the files back as text."""
-    path = work_path(spark, "export_csv")
+    path = kept_path(spark, "export_csv")
     sinks.export_csv(resops.current_results(read_table(spark, data_dir, "run_results")), path)
     return sinks.read_csv_export(spark, path, list(resops.RESULT_COLUMNS))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope.plans.files import FILE_MANIFEST_SQL
 from tablescope.plans.service import FIRST_ARRIVALS_SQL, JOB_STATE_SQL, SAMPLE_QUALITY_SQL
 from tablescope.plans.timeseries import DAILY_ROLLUP_SQL
-from tablescope.session import work_path
+from tablescope.session import kept_path
 from tablescope.sources.tables import read_table
 from tablescope.streaming import jobs as sj
 
@@ -21,7 +21,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of samples kept by a stream, each sample counted once."""
-    base = work_path(spark, "stream_daily_rollup")
+    base = kept_path(spark, "stream_daily_rollup")
     query = sj.start_daily_rollup(table_stream(spark, data_dir, "samples"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return sj.read_daily_rollup(spark, f"{base}/table")
@@ -29,7 +29,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every job kept by a stream over the status log."""
-    base = work_path(spark, "stream_job_state")
+    base = kept_path(spark, "stream_job_state")
     jobs = read_table(spark, data_dir, "jobs")
     query = sj.start_job_state(jobs, table_stream(spark, data_dir, "job_updates"), f"{base}/table",
                                f"{base}/checkpoint")
@@ -39,7 +39,7 @@ def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file delivery quality of samples, kept by a stream as samples arrive."""
-    base = work_path(spark, "stream_sample_quality")
+    base = kept_path(spark, "stream_sample_quality")
     query = sj.start_sample_quality(table_stream(spark, data_dir, "samples"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return sj.read_sample_quality(spark, f"{base}/table", read_table(spark, data_dir, "uploads"))
@@ -47,7 +47,7 @@ def stream_sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of stored files appended by a stream as files appear."""
-    base = work_path(spark, "stream_upload_manifest")
+    base = kept_path(spark, "stream_upload_manifest")
     query = sj.start_upload_manifest(table_stream(spark, data_dir, "file_blobs"), f"{base}/table",
                                      f"{base}/checkpoint")
     query.awaitTermination()

@@ -70,6 +70,16 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{root}/tablescope/{leaf}"
 
 
+TABLES_SETTING = "tablescope.tables.dir"
+
+
+def kept_path(spark: SparkSession, name: str) -> str:
+    """Where a named job keeps its tables and stream state from run to run: under the folder that the session setting
+    ``tablescope.tables.dir`` names, which all executors must reach.  Without it, each run has a folder of its own."""
+    base = spark.conf.get(TABLES_SETTING, None)
+    return f"{base.rstrip('/')}/{name}" if base else work_path(spark, name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed with the standard library."""
     if path.startswith("file:"):

@@ -61,7 +61,7 @@ def test_auto_analyze_runs_and_skips_small_tables(spark, sf):
     small = spark.read.parquet(f"{sf}/bank_calls.parquet").limit(10)
     rows = pipelines.auto_analyze_table(small, run_id="s").collect()
     assert any(r.analysis == "ridge_regression" and r.metric == "skipped" for r in rows)
-    assert not any(r.analysis == "frequent_itemsets" and r.metric == "execution_time" for r in rows)
+    assert any(r.analysis == "frequent_itemsets" and r.metric == "execution_time" for r in rows)
     assert any(r.metric == "rows_per_second" for r in rows)
 
 
@@ -103,3 +103,12 @@ def test_error_texts_are_kept_whole(spark):
 
     (found,) = pipelines._timed(spark, "run", "stats", "failing", failing)
     assert [r.error for r in found.collect()] == [text]
+
+
+def test_missing_and_infinite_values_do_not_stop_clustering(spark):
+    rows = [(float(i % 3 * 50 + i % 5), float(i), 1.0) for i in range(60)] + [(float("nan"), 1.0, 1.0), (1.0, float("inf"), 1.0), (None, 2.0, 1.0)]
+    table = spark.createDataFrame(rows, "feature1 double, feature2 double, label double")
+    for found, name in ((pipelines.auto_analyze_table(table), "kmeans_clustering"),
+                        (pipelines.run_analyses_on(table, "kmeans_clustering"), "kmeans_clustering")):
+        values = {r.metric: r.value for r in found.collect() if r.analysis == name and r.item is None}
+        assert values["num_samples"] == 60 and values["num_clusters"] == 3
