@@ -10,7 +10,7 @@ updates that arrive late and out of order, gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.frames import local_frame
@@ -198,3 +198,32 @@ def queue_latency(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     return (jobs.select("job_id", "submitted_at").join(running, "job_id")
                 .select("job_id", "submitted_at", "started_at",
                         seconds_between(F.col("started_at"), F.col("submitted_at")).alias("queue_seconds")))
+
+
+TIME_LIMIT_SECONDS = 3600
+
+
+def running_hourly(jobs: DataFrame, updates: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFrame:
+    """``hour, max_running, busy_seconds`` for every clock hour in which a job runs.
+
+    A job runs from its first 'running' update to its first final one from then on, or for ``limit_seconds``; its last
+    moment no longer counts.  Runs are cut at the hours.  Starts and ends at one moment are summed before they are
+    swept in order, so an hour's sweep is as long as its distinct moments.
+    """
+    known = updates.join(jobs.select("job_id"), "job_id", "left_semi").select("job_id", F.lower(strip_space(F.col("status"))).alias("status"), "updated_at")
+    begun = known.where("status = 'running'").groupBy("job_id").agg(F.min("updated_at").alias("start"))
+    ended = (known.where(F.col("status").isin(*FINAL_STATUSES)).join(begun, "job_id").where("updated_at >= start")
+             .groupBy("job_id").agg(F.min("updated_at").alias("end")))
+    limit = F.col("start") + F.make_dt_interval(secs=F.lit(limit_seconds))
+    runs = begun.join(ended, "job_id", "left").select("start", F.coalesce("end", limit).alias("end")).where("end > start")
+    hour, next_hour = F.col("hour"), F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    # Whole hours are counted on the wall clock, which zone-less times keep through clock changes.
+    hours = F.sequence(F.date_trunc("hour", "start").cast("timestamp_ntz"), F.col("end"), F.expr("INTERVAL 1 HOUR"))
+    parts = (runs.select("start", "end", F.explode(hours).alias("hour")).where("hour < end")
+             .select("hour", F.greatest("start", hour).alias("start"), F.least("end", next_hour).alias("end")))
+    busy = parts.groupBy("hour").agg(F.sum(F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end"))).alias("busy"))
+    moments = parts.select("hour", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                    F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    running = moments.withColumn("running", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    most = running.groupBy("hour").agg(F.max("running").cast("bigint").alias("max_running"))
+    return most.join(busy, "hour").select("hour", "max_running", (F.col("busy") / 1e6).alias("busy_seconds"))

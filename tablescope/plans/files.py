@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope.session import kept_path
 from tablescope.sources import blobs as bl
 from tablescope.sources import records
-from tablescope.sources.loading import SampleTables
+from tablescope.sources.loading import ContactTables, SampleTables
 from tablescope.sources.tables import read_table
 
 
@@ -37,6 +37,18 @@ def load_stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read()
 
 
+def load_bank_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all stored bank-marketing files into one contact table and a quarantine, and read both back."""
+    tables = ContactTables(spark, kept_path(spark, "bank_contacts"))
+    tables.load(_blobs(spark, data_dir), read_table(spark, data_dir, "uploads"))
+    return tables.read().drop("file_id")
+
+
+def profile_stored_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the text lines of every stored PDF."""
+    return bl.profile_pdf_lines(_blobs(spark, data_dir))
+
+
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored CSV file as (record, column, value) text fields."""
     return bl.scan_csv(_blobs(spark, data_dir))

@@ -100,6 +100,11 @@ def job_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobops.job_status_daily(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
 
 
+def running_jobs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most jobs running at once, and their running time, for every hour."""
+    return jobops.running_hourly(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))
+
+
 def job_queue_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each job waited between submission and its first running status."""
     return jobops.queue_latency(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_updates"))

@@ -196,6 +196,23 @@ def scan_pdf_lines(blobs: DataFrame, max_pages: int = 5, decoder=None) -> DataFr
     return _map_files(_of(blobs, "pdf"), rows, "path string, line_number bigint, text string", ["path", "content"])
 
 
+def profile_pdf_lines(blobs: DataFrame) -> DataFrame:
+    """Per PDF: its text lines, distinct lines and words, the shortest, mean and longest line, and the most frequent one.
+
+    PDFs without text, and those that cannot be read, have 0 lines and say so in ``readable``.
+    """
+    lines = scan_pdf_lines(blobs).groupBy("path", "text").agg(F.count("*").alias("n"))
+    length, words = F.length("text"), F.size(F.split("text", r"\s+"))
+    found = lines.groupBy("path").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("unique_values"), F.sum(words * F.col("n")).alias("words"), F.min(length).alias("min_length"),
+        (F.sum(length * F.col("n")) / F.sum("n")).alias("mean_length"), F.max(length).alias("max_length"),
+        F.max(F.struct("n", "text")).alias("top"))
+    bad = scan_errors(blobs).select("path", F.lit(False).alias("readable")).distinct()
+    return _of(blobs, "pdf").select("path").join(found, "path", "left").join(bad, "path", "left").select(
+        "path", F.coalesce("readable", F.lit(True)).alias("readable"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "unique_values", "words")],
+        "min_length", "mean_length", "max_length", F.col("top.text").alias("top_value"), F.col("top.n").alias("top_count"))
+
+
 def scan_errors(blobs: DataFrame) -> DataFrame:
     """One row per Parquet, PDF or JSON file its reader cannot read: ``path, error, message``."""
     def rows(path, ext, content):

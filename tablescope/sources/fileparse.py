@@ -20,6 +20,7 @@ import zlib
 
 csv.field_size_limit(sys.maxsize)
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
 LINE_BREAK = re.compile(r"\r\n|\r|\n")
 
 
@@ -31,8 +32,12 @@ def decode(data: bytes) -> str:
 
 def records(text: str, sep: str = ",") -> list[list[str]]:
     """RFC 4180 records: quote-aware, LF or CRLF ends a record, blank records skipped."""
+    lone = None
+    if LONE_RETURN.search(text):  # a carriage return by itself is data, which the csv module does not allow for
+        lone = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = LONE_RETURN.sub(lone, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
-    return [r for r in reader if r]
+    return [[f.replace(lone, "\r") for f in r] if lone else r for r in reader if r]
 
 
 def csv_long_rows(path: str, data: bytes):

@@ -59,7 +59,7 @@ def test_records_are_typed_or_rejected(spark, scratch):
         assert found[key].accepted == (fields is not None), key
         assert repr({f: found[key][f] for f in FIELDS}) == repr(empty | (fields or {})), key
     assert found["a", 1].file_id == "id1" and found["b", 5].file_id is None
-    assert tables.read("samples").count() == 7 and tables.read("quarantine").count() == 9
+    assert tables.read("accepted").count() == 7 and tables.read("quarantine").count() == 9
 
 
 def test_loading_again_adds_nothing_and_a_stopped_load_is_repeated(spark, sf, scratch, monkeypatch):
@@ -75,7 +75,7 @@ def test_loading_again_adds_nothing_and_a_stopped_load_is_repeated(spark, sf, sc
     got = Counter(map(str, tables.read().collect()))
     assert got == Counter(map(str, files.load_stored_samples(spark, sf).collect())) and len(got) > 100
     # Records of a load that the ledger does not list, as a writer leaves them that stops halfway.
-    half = tables.read("samples").limit(3).withColumn("kind", F.lit("samples")).withColumn("load", F.lit("9-stopped"))
+    half = tables.read("accepted").limit(3).withColumn("kind", F.lit("accepted")).withColumn("load", F.lit("9-stopped"))
     half.write.mode("append").partitionBy("kind", "load").parquet(f"{scratch}/records")
     assert tables.read().count() == sum(got.values())
 
