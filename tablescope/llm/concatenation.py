@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
+from tablescope.llm.common import byte_characters, read_documents, small_batches, staged, text_bytes
 
 END_ID = 0
 LENGTH = 1024
@@ -27,14 +27,6 @@ PIECES = "array<struct<doc_id:long,start:long,length:long,doc_tokens:long>>"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in the vocabulary of a byte-level tokenizer: printable ones for
-    themselves, the others from code point 256 on."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Encoder:
     """The ids that a tokenizers file gives for a text, without added special tokens.
 

@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
+from tablescope.llm.common import byte_characters, read_documents, small_batches, staged, text_bytes
 from tablescope.session import work_path
 
 END_ID = 2
@@ -29,6 +31,8 @@ SEQUENCE = 2048   # tokens of a sequence
 ROWS = 256        # sequences of a batch
 MEMO_WORDS = 400_000  # encoded words a task remembers at a time
 SEPARATOR = "\0"
+END = "\x01"
+PLAIN = re.compile(b"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")  # small letters of Latin-1 in UTF-8
 ACCENTS = b"\xcc"  # the first byte of the accents that can join an ASCII letter
 IGNORES_CASE = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
@@ -42,8 +46,8 @@ class WordEncoder:
     """Encodes texts as a tokenizers file says, without added special tokens.
 
     The quick way is for tokenizers that compose accents, ignore case, drop white space and part words from
-    punctuation; others take whole texts.  For such a tokenizer a text's ids are those of its words in turn, and those of a word are those of
-    its stem and of the punctuation after it.  So each distinct piece is encoded once, many in one call
+    punctuation; others take whole texts.  For such a tokenizer a text's ids are those of its words in turn, and those
+    of a word are those of its stem and of the punctuation after it.  So each distinct piece is encoded once, many in one call
     with a separator between them that has an id of its own.
     """
 
@@ -54,12 +58,41 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
         self.by_word = [json.loads(tokenizer_json)[k] for k in ("normalizer", "pre_tokenizer")] == [IGNORES_CASE, PARTS_WORDS]
         self.separator = self._ids(SEPARATOR)[0] if self.by_word else None
+        self.plain = self._plain_words(json.loads(tokenizer_json)["model"]) if self.by_word else None
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_words(self, model: dict) -> tiktoken.Encoding | None:
+        """A quick encoder for words of small Latin letters, each followed by END, with the same vocabulary and ids.
+
+        In the file, a suffix marks tokens that end a word; here END stands for it.  The ids of single bytes with the
+        suffix come before those of all merges, so END is merged first, as it must be.
+        """
+        suffix, byte = model["end_of_word_suffix"], byte_characters()
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        ends = [i for token, i in model["vocab"].items() if token[1:] == suffix]
+        if not suffix or merged != sorted(merged) or len(ends) != 256 or max(ends) > min(merged):
+            return None
+        ranks = {}
+        for token, i in model["vocab"].items():
+            stem = token.removesuffix(suffix)
+            if set(stem) <= byte.keys() and not token.startswith("<|"):
+                ranks[bytes(byte[c] for c in stem) + END.encode() * (stem != token)] = i
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        return tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
+
     def _learn(self, pieces: list[bytes]) -> None:
+        if self.plain:
+            words = [p for p in pieces if PLAIN.fullmatch(p)]
+            if words:
+                ids = np.array(self.plain.encode_ordinary((END.encode().join(words) + END.encode()).decode()), self.dtype)
+                edges = ((np.flatnonzero(self.is_end[ids]) + 1) * ids.itemsize).tolist()
+                data = ids.tobytes()
+                self.memo.update(zip(words, (data[a:b] for a, b in zip([0, *edges], edges))))
+                pieces = [p for p in pieces if p not in self.memo]
         alone = [p for p in pieces if SEPARATOR.encode() in p]
         self.memo.update((p, np.array(self._ids(p.decode()), self.dtype).tobytes()) for p in alone)
         pieces = [p for p in pieces if p not in self.memo]
