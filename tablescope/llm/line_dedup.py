@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from array import array
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.common import read_documents, small_batches, staged, text_bytes
@@ -15,20 +16,41 @@ from tablescope.llm.ppm import find, most_frequent, word_counts
 
 SIMILARITY = Fraction(4, 5)
 MAX_WORDS = 400_000  # frequent words whose order of rarity is sent to every executor
+HOT_COUNT = 100_000  # sets that share a word more frequent than this are told apart by one more word
+LINE = "id long, print long, line int, set long, size int, parity long, prefix array<long>"
 
 
-def shared_words(size, other, similarity: Fraction = SIMILARITY) -> F.Column:
+def shared_words(size, other, similarity: Fraction = SIMILARITY):
     """The words two sets of these sizes must share to be similar enough."""
-    return F.ceil((size + other) * similarity.numerator / (similarity.numerator + similarity.denominator))
+    return -(-(size + other) * similarity.numerator // (similarity.numerator + similarity.denominator))
 
 
-def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int = MAX_WORDS) -> DataFrame:
-    """One row (id, print, line, set, size, prefix) per line with words of a table (id, print, text).
+def prefix_keys(words: list[int], length: int, hot: int) -> list[int]:
+    """What a set, its words in order of rarity, is found by: the first ``length`` words, each with its place in the low byte.
 
-    ``set`` names the line's set of lower-cased words and ``size`` counts them.  ``prefix`` holds its rarest
-    words: two similar sets share a word of their prefixes.  It is given once per set and task, and is
-    empty for sets so small that only equal ones are similar.  Words outside the table of frequent words
-    come first, by hash; any one order of all words gives the same result, rarity makes it fast.
+    A word from ``hot`` on is joined with each word after it, one word further than ``length``.  Similar
+    sets whose rarest common word is hot also share the next common one, and it lies that near.
+    """
+    keys = []
+    for at, word in enumerate(words[:length]):
+        place = min(at, 255)  # a lower place only weakens the positional filter
+        if word < hot:
+            keys.append(word & ~255 | place)
+        else:
+            keys += [(word * 0x9E3779B97F4A7C15 + other) % 2 ** 64 & ~255 | place for other in words[at + 1:length + 1]]
+    return keys
+
+
+def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int = MAX_WORDS,
+              hot_count: int = HOT_COUNT) -> DataFrame:
+    """One row per line with words of a table (id, print, text).
+
+    ``set`` names the line's set of lower-cased words and ``size`` counts them.  ``prefix`` holds the keys of
+    its rarest words: two similar sets share one.  Each task gives it at the first place where it meets the set, and
+    again where it meets the set at an earlier one; it is NULL for sets so small that only equal ones are similar.
+    Each word flips one of the 64 bits of ``parity``, so sets differ in at least as many words as bits.
+    Words outside the table of frequent words come first, by hash; any one order of all words gives the
+    same result, rarity makes it fast.
     """
     counts = staged(word_counts(docs.select("text"), least=2), "line-words")
     table = most_frequent(counts, max_words).toArrow().sort_by("word")
@@ -36,10 +58,12 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
 
     def run(batches):
         words, counts = shared.value
-        rank, memo, known = np.argsort(np.argsort(counts)) + 1, {}, set()
+        rank, memo, known = np.argsort(np.argsort(counts)) + 1, {}, {}
+        # Up to a similarity of one half, sets may be similar by one common word alone.
+        hot = (int((counts <= hot_count).sum()) + 1) << 44 if 2 * similarity > 1 else 2 ** 64
         for batch in small_batches(batches, 300):
-            rows = []
-            for row, text in enumerate(text_bytes(batch.column(2))):
+            rows, prefixes, tokens_of = [], [], []
+            for row, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), text_bytes(batch.column(2)))):
                 split = [line.split() for line in text.lower().split(b"\n")]
                 new = list(set().union(*split).difference(memo))
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))
@@ -50,26 +74,116 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
                 for number, line in enumerate(split):
                     if line:
                         tokens = sorted(set(map(memo.__getitem__, line)))
-                        name = xxhash.xxh64_intdigest(np.array(tokens, np.uint64).tobytes())
-                        size = len(tokens)
-                        length = size - -(-size * similarity.numerator // similarity.denominator) + 1
+                        data, size = array("Q", tokens).tobytes(), len(tokens)
+                        name = xxhash.xxh64_intdigest(data)
                         alone = size * (similarity.denominator - similarity.numerator) < similarity.numerator
-                        prefix = None if alone or name in known else tokens[:length]
-                        known.add(name)
-                        rows.append((row, number, name, size, prefix))
+                        if alone or name in known and known[name] <= (doc, number):
+                            prefixes.append(None)
+                        else:
+                            known[name] = doc, number
+                            length = size - -(-size * similarity.numerator // similarity.denominator) + 1
+                            prefixes.append(array("Q", prefix_keys(tokens, length, hot)))
+                            tokens_of.append(data)
+                        rows.append((row, number, name, size))
                 if len(memo) > 500_000:
                     memo.clear()
                 if len(known) > 1_000_000:
                     known.clear()
             if rows:
-                row, number, name, size, prefix = zip(*rows)
+                row, number, name, size = map(np.array, zip(*rows))
+                given = np.array([p is not None for p in prefixes])
+                parity = np.zeros(len(rows), np.uint64)
+                if tokens_of:
+                    bits = np.uint64(1) << (np.frombuffer(b"".join(tokens_of), np.uint64) & np.uint64(63))
+                    parity[given] = np.bitwise_xor.reduceat(bits, np.cumsum(size[given]) - size[given])
+                ends = np.cumsum([len(p or ()) for p in prefixes])
+                keys = np.frombuffer(b"".join(p.tobytes() for p in prefixes if p), np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number, pa.int32()),
-                     pa.array(np.array(name, np.uint64).view(np.int64)), pa.array(size, pa.int32()),
-                     pa.array(prefix, pa.list_(pa.int64()))], ["id", "print", "line", "set", "size", "prefix"])
+                     pa.array(name.astype(np.uint64).view(np.int64)), pa.array(size, pa.int32()), pa.array(parity.view(np.int64)),
+                     lists], ["id", "print", "line", "set", "size", "parity", "prefix"])
+
+    return docs.select("id", "print", "text").mapInArrow(run, LINE)
+
+
+def _candidates(similarity: Fraction, every: bool):
+    """Compare sets (key, set, size, id, line, parity, open), sorted by key without its low byte, size, set, id and line.
+
+    Pairs (set, other), ``other`` the earlier one, pass the length filter, the positional one (the words
+    from the shared one on must suffice) and the parity one.  With ``every``, all pairs whose ``set`` is open are
+    given; else for each set the pair with the earliest other one, and in ``more`` whether there were others.
+    Memory holds only sets of one key whose sizes still allow a match.
+    """
+    top, bottom = similarity.numerator, similarity.denominator
+
+    def compare(chunk, old):
+        key, name, size, doc, line, parity, is_open = chunk
+        turn = np.empty(len(key), np.int64)
+        turn[np.lexsort((name, line, doc))] = np.arange(len(key))
+        lead, met = np.full(len(key), len(key)), np.zeros(len(key), np.int64)
+        left = size - (key & 255)
+        word, right, step = key >> 8, np.arange(old, len(key)), 1
+        while True:
+            right = right[right >= step]
+            near = (word[right - step] == word[right]) & (size[right - step] * bottom >= size[right] * top)
+            right = right[near]
+            if not len(right):
+                break
+            a, b = right - step, right
+            total = size[a] + size[b]
+            need = shared_words(size[a], size[b], similarity)
+            hit = (np.minimum(left[a], left[b]) >= need) & (np.bitwise_count(parity[a] ^ parity[b]) <= total - 2 * need)
+            a, b = a[hit], b[hit]
+            for later, earlier in ((b, a), (a, b)):
+                kept = turn[earlier] < turn[later]
+                later, earlier = later[kept], earlier[kept]
+                if every:
+                    kept = is_open[later]
+                    if kept.any():
+                        yield name[later[kept]], name[earlier[kept]], np.zeros(kept.sum(), bool)
+                else:
+                    lead[later] = np.minimum(lead[later], turn[earlier])
+                    met[later] += 1
+            step += 1
+        found = np.flatnonzero(met)
+        if len(found):
+            by_turn = np.argsort(turn)
+            yield name[found], name[by_turn[lead[found]]], met[found] > 1
+
+    def run(batches):
+        kept, waiting = None, []
+
+        def flush():
+            nonlocal kept, waiting
+            new = [np.concatenate(c) for c in zip(*waiting)]
+            old = len(kept[0]) if kept else 0
+            chunk = [np.concatenate(c) for c in zip(kept, new)] if kept else new
+            # A set that several tasks have met counts at its first place.
+            fresh = np.append(True, (chunk[0][1:] >> 8 != chunk[0][:-1] >> 8) | (chunk[1][1:] != chunk[1][:-1]))
+            fresh[:old] = True
+            chunk = [c[fresh] for c in chunk]
+            for columns in compare(chunk, old):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set", "other", "more"])
+            last = (chunk[0] >> 8 == chunk[0][-1] >> 8) & (chunk[2] * bottom >= chunk[2][-1] * top)
+            kept, waiting = [c[last] for c in chunk], []
+
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                if sum(len(w[0]) for w in waiting) >= 100_000:
+                    yield from flush()
+        if waiting:
+            yield from flush()
+    return run
+
 
-    return docs.select("id", "print", "text").mapInArrow(
-        run, "id long, print long, line int, set long, size int, prefix array<long>")
+def candidate_pairs(keys: DataFrame, similarity: Fraction, every: bool) -> DataFrame:
+    """(set, other, more) for a table (key, set, size, id, line, parity, open) of sets by key; one shuffle, by key."""
+    word = F.shiftright("key", 8)
+    return (keys.select("key", "set", F.col("size").cast("long"), "id", F.col("line").cast("long"), "parity", "open")
+            .repartition(word).sortWithinPartitions(word, "size", "set", "id", "line")
+            .mapInArrow(_candidates(similarity, every), "set long, other long, more boolean"))
 
 
 def _similar(similarity: Fraction):
@@ -85,12 +199,12 @@ def _similar(similarity: Fraction):
 
 def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: Fraction) -> DataFrame:
     """The sets of ``pairs`` (set, other) whose Jaccard similarity, of the lines themselves, is high enough."""
-    pairs = staged(pairs.distinct(), "line-pairs")
     needed = pairs.select("set").union(pairs.select("other")).distinct()
-    places = firsts.join(needed, "set").groupBy("id", "print").agg(F.collect_list(F.struct("set", "line")).alias("lines"))
-    lines = staged(docs.join(places, ["id", "print"]).dropDuplicates(["id", "print"])
+    places = staged(firsts.join(needed, "set").groupBy("id", "print").agg(
+        F.collect_list(F.struct("set", "line")).alias("lines")), "compared-places")
+    lines = staged(docs.join(places, ["id", "print"])
                    .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
-                   .select("l.set", F.get("text", F.col("l.line")).alias("text")), "compared-lines")
+                   .select("l.set", F.get("text", F.col("l.line")).alias("text")).dropDuplicates(["set"]), "compared-lines")
     other = lines.select(F.col("set").alias("other"), F.col("text").alias("other_text"))
     return staged(pairs.join(lines, "set").join(other, "other").select("set", "text", "other_text")
                   .mapInArrow(_similar(similarity), "set long").distinct(), "later-sets")
@@ -99,41 +213,31 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: F
 def later_sets(lines: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
     """The sets that are similar to another set which begins at an earlier place.
 
-    Words of prefixes are joined.  Pairs must pass the length filter and the positional one: the words
-    after the shared one must suffice.  Each set is first compared with the earliest of those it shares a
-    word with, which settles the many variants of a line that is copied a lot; only the sets that are
-    still open are compared with all earlier ones.
+    Each set is first compared with the earliest candidate under each of its keys, which settles the many variants
+    of a line that is copied a lot; only sets that are still open and had more candidates are compared with all.
     """
-    words = lines.filter("prefix IS NOT NULL").select("set", "size", F.posexplode("prefix").alias("at", "word"))
-    together = Window.partitionBy("word")
-    several = (words.withColumn("last", F.max("set").over(together)).withColumn("least", F.min("set").over(together))
-               .filter("last != least").drop("last", "least").distinct())
-    shared = staged(several.join(firsts.select("set", "id", "print", "line"), "set").withColumn(
-        "first", F.min(F.struct("id", "print", "line", "set", "size", "at")).over(together)), "shared-words")
-
-    def possible(size, at, other_size, other_at):
-        return F.least(size - at, other_size - other_at) >= shared_words(size, other_size, similarity)
-
-    lead = shared.filter((F.col("set") != F.col("first.set")) & possible(
-        F.col("size"), F.col("at"), F.col("first.size"), F.col("first.at")))
-    settled = verified(lead.select("set", F.col("first.set").alias("other")), firsts, docs, similarity)
-    left = shared.drop("first").join(settled, "set", "left_anti")
-    right = shared.select("word", *[F.col(c).alias(f"other_{c}") for c in ("id", "print", "line", "set", "size", "at")],
-                          F.col("first.set").alias("lead"))
-    pairs = left.join(right, "word").filter(
-        (F.col("set") != F.col("other_set")) & (F.col("other_set") != F.col("lead"))
-        & (F.struct("other_id", "other_print", "other_line") < F.struct("id", "print", "line"))
-        & possible(F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at")))
-    rest = verified(pairs.select("set", F.col("other_set").alias("other")), firsts, docs, similarity)
-    return settled.union(rest)
+    sets = lines.filter(F.size("prefix") > 0)
+    keys = sets.select(F.explode("prefix").alias("key"), "set", "size", "id", "line", "parity")
+    found = staged(candidate_pairs(keys.withColumn("open", F.lit(False)), similarity, every=False)
+                   .groupBy("set", "other").agg(F.max("more").alias("more")), "line-pairs")
+    settled = verified(found.select("set", "other"), firsts, docs, similarity)
+    still_open = staged(found.filter("more").select("set").distinct().join(settled, "set", "left_anti"), "open-sets")
+    if still_open.isEmpty():
+        return settled
+    word = F.shiftright("key", 8).alias("word")
+    their_words = staged(keys.join(still_open, "set", "left_semi").select(word).distinct(), "open-words")
+    again = (keys.withColumn("word", word).join(their_words, "word", "left_semi").drop("word")
+             .join(still_open.withColumn("open", F.lit(True)), "set", "left").fillna(False, ["open"]))
+    rest = staged(candidate_pairs(again, similarity, every=True).select("set", "other").distinct(), "line-pairs")
+    return settled.union(verified(rest, firsts, docs, similarity))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", hot_count: int = HOT_COUNT) -> DataFrame:
     """``docs`` with the later ones of similar lines cut from the text, and columns n_lines and n_removed.
 
-    A line goes if an earlier one, by id (NULL first), hash of the text and line number, has a set of words with a
-    Jaccard similarity of ``similarity`` or more.  Lines without words stay.  Rows with equal id and text are
+    A line goes if an earlier one, by id (NULL first) and line number, has a set of words with a Jaccard similarity
+    of ``similarity`` or more.  Lines that tie, in rows that share an id, are put in order by hash.  Lines without words stay.  Rows with equal id and text are
     treated alike; a NULL text stays NULL.  An empty table stays empty.  Columns of ``docs`` that are called n_lines or
     n_removed are replaced.
     """
@@ -141,13 +245,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY, id_c
     keyed = docs.withColumns({"~id": F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(first_id)),
                               "~print": F.xxhash64(F.col(f"`{text_col}`"))})
     texts = keyed.select(F.col("~id").alias("id"), F.col("~print").alias("print"), F.col(f"`{text_col}`").alias("text"))
-    lines = staged(line_sets(texts, similarity), "lines")
-    firsts = staged(lines.groupBy("set", "id", "print").agg(F.min("line").alias("line")).groupBy("set").agg(
-        F.min(F.struct("id", "print", "line")).alias("first")).select("set", "first.*"), "first-lines")
+    lines = staged(line_sets(texts, similarity, hot_count=hot_count), "lines")
+    firsts = staged(lines.groupBy("set").agg(F.min(F.struct("id", "line", "print")).alias("first"))
+                    .select("set", "first.*"), "first-lines")
     later = later_sets(lines, firsts, texts, similarity).withColumn("later", F.lit(True))
-    firsts = firsts.join(later, "set", "left").select("set", F.struct("id", "print", "line").alias("first"), "later")
+    firsts = firsts.join(later, "set", "left").select("set", F.struct("id", "line", "print").alias("first"), "later")
     gone = (lines.select("id", "print", "line", "set").join(firsts, "set")
-            .filter(F.col("later") | (F.struct("id", "print", "line") != F.col("first")))
+            .filter(F.col("later") | (F.struct("id", "line", "print") != F.col("first")))
             .groupBy(F.col("id").alias("~id"), F.col("print").alias("~print")).agg(F.collect_set("line").alias("~gone")))
     parts = F.split(F.col(f"`{text_col}`"), "\n")
     kept = F.filter(parts, lambda _, i: ~F.array_contains("~gone", i))
