@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.session import kept_path
+from tablescope.operators import text_index
+from tablescope.session import kept_path, work_path
 from tablescope.sources import blobs as bl
 from tablescope.sources import records
 from tablescope.sources.loading import ContactTables, SampleTables
@@ -118,3 +119,9 @@ SELECT path,
        {_EXT} IN ('csv', 'json', 'txt', 'pdf') AND length <= 5368709120 AS admitted, modification_time
 FROM file_blobs
 """
+
+
+def text_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the words of all stored text files in a table searchable by word."""
+    return text_index.write_index(text_index.word_index(bl.whole_texts(_blobs(spark, data_dir))),
+                                  work_path(spark, "text_word_index"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.operators import interpolation
 from tablescope.operators import jobs as jobops
 from tablescope.operators import results as resops
 from tablescope.operators import samples as smp
@@ -360,3 +361,27 @@ FROM ({CURRENT_RESULTS_SQL})
 WHERE metric IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
 GROUP BY 1, 2, 3
 """
+
+
+FILL_MISSING_SQL = """
+WITH levels AS (
+  SELECT file_id, "timestamp" AS t, avg(DISTINCT value) AS level FROM samples
+  WHERE isfinite(value) AND "timestamp" IS NOT NULL GROUP BY ALL),
+wanted AS (
+  SELECT DISTINCT sample_id, file_id, "timestamp" FROM samples
+  WHERE (value IS NULL OR isnan(value)) AND "timestamp" IS NOT NULL),
+around AS (
+  SELECT w.*, a.t AS t0, a.level AS v0, b.t AS t1, b.level AS v1 FROM wanted w
+  ASOF LEFT JOIN levels a ON w.file_id = a.file_id AND w."timestamp" >= a.t
+  ASOF LEFT JOIN levels b ON w.file_id = b.file_id AND w."timestamp" <= b.t)
+SELECT sample_id, file_id, "timestamp",
+       CASE WHEN t0 = t1 THEN v0
+            ELSE coalesce(v0 + (v1 - v0) * (epoch_us("timestamp") - epoch_us(t0)) / (epoch_us(t1) - epoch_us(t0)), v0, v1)
+       END AS filled
+FROM around
+"""
+
+
+def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing readings of every uploaded file, interpolated in time between its nearest known ones."""
+    return interpolation.fill_missing(read_table(spark, data_dir, "samples"))

@@ -67,6 +67,11 @@ def _of(blobs: DataFrame, *extensions: str) -> DataFrame:
     return with_extension(blobs).where(F.col("extension").isin(*extensions))
 
 
+def whole_texts(blobs: DataFrame) -> DataFrame:
+    """``path, text`` of every .txt file, as UTF-8 with invalid bytes as U+FFFD."""
+    return _of(blobs, "txt").select("path", F.expr("make_valid_utf8(cast(content AS string))").alias("text"))
+
+
 def scan_text(blobs: DataFrame) -> DataFrame:
     """One row per line of every .txt file: ``path, line_number`` (from 1), ``value``.
 
