@@ -1,6 +1,7 @@
 import itertools
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -172,3 +173,14 @@ def test_constant_test_labels_give_null_r2(spark):
     df = spark.createDataFrame(rows, "sample_id long, label double, feature1 double, feature2 double")
     r = reg.decision_tree_regression(df).collect()[0]
     assert r.r2 is None and r.rmse == 0.0
+
+
+def test_mining_counts_long_itemsets_without_caching_the_baskets(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [rng.sample("abcdefgh", rng.randint(1, 7)) for _ in range(400)]
+    # MLlib's fit persists all baskets of a split as objects, which one task then reads back whole.
+    monkeypatch.setattr("pyspark.ml.fpm.FPGrowth.fit", lambda *_: pytest.fail("baskets would be cached"))
+    sets, rules = pat.mine(spark.createDataFrame([(r,) for r in rows], "items array<string>"), 0.1, 0.5)
+    want, _ = _brute_itemsets(rows, 0.1)
+    assert {frozenset(r["items"]): r.freq for r in sets.collect()} == want and max(map(len, want)) > 2
+    assert rules.count() == sum(f / want[s - {y}] >= 0.5 for s, f in want.items() if len(s) > 1 for y in s)
