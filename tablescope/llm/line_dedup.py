@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from fractions import Fraction
 
 import numpy as np
@@ -16,6 +15,7 @@ from tablescope.llm.ppm import find, most_frequent, word_counts
 
 SIMILARITY = Fraction(4, 5)
 MAX_WORDS = 400_000  # frequent words whose order of rarity is sent to every executor
+FIRST_OTHERS = 4  # sets compared at first with each set under a key; the rest follow only for sets that none of them settles
 HOT_COUNT = 100_000  # sets that share a word more frequent than this are told apart by one more word
 LINE = "id long, print long, line int, set long, size int, parity long, prefix array<long>"
 
@@ -25,20 +25,32 @@ def shared_words(size, other, similarity: Fraction = SIMILARITY):
     return -(-(size + other) * similarity.numerator // (similarity.numerator + similarity.denominator))
 
 
-def prefix_keys(words: list[int], length: int, hot: int) -> list[int]:
-    """What a set, its words in order of rarity, is found by: the first ``length`` words, each with its place in the low byte.
+def prefix_keys(words: np.ndarray, owner: np.ndarray, place: np.ndarray, length: np.ndarray, hot: int) -> tuple[np.ndarray, np.ndarray]:
+    """What sets are found by: the first words of each in order of rarity, with their place in the low byte, and the owners.
 
-    A word from ``hot`` on is joined with each word after it, one word further than ``length``.  Similar
-    sets whose rarest common word is hot also share the next common one, and it lies that near.
+    ``words`` holds the words of one set after another, ``owner`` and ``place`` their set and place in it, and ``length``
+    how many of its words each set is found by.  A word from ``hot`` on is joined with each word after it, one word
+    further than that.  Similar sets whose rarest common word is hot also share the next common one, and it lies that near.
     """
-    keys = []
-    for at, word in enumerate(words[:length]):
-        place = min(at, 255)  # a lower place only weakens the positional filter
-        if word < hot:
-            keys.append(word & ~255 | place)
-        else:
-            keys += [(word * 0x9E3779B97F4A7C15 + other) % 2 ** 64 & ~255 | place for other in words[at + 1:length + 1]]
-    return keys
+    low = np.minimum(place, 255).astype(np.uint64)  # a lower place only weakens the positional filter
+    first = place < length[owner]
+    cool, at, step = np.flatnonzero(first & (words < hot)), np.flatnonzero(first & (words >= hot)), 1
+    keys, owners = [words[cool] & ~np.uint64(255) | low[cool]], [owner[cool]]
+    while len(at := at[(at + step < len(words)) & (place[at] + step <= length[owner[at]])]):
+        at = at[owner[at + step] == owner[at]]
+        keys.append(words[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + step] & ~np.uint64(255) | low[at])
+        owners.append(owner[at])
+        step += 1
+    owners = np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate(keys)[order], owners[order]
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    """Codes spread over 64 bits, so that the sum over a set names it."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        codes = (codes ^ (codes >> np.uint64(shift))) * np.uint64(factor)
+    return codes ^ (codes >> np.uint64(31))
 
 
 def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int = MAX_WORDS,
@@ -47,7 +59,7 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
 
     ``set`` names the line's set of lower-cased words and ``size`` counts them.  ``prefix`` holds the keys of
     its rarest words: two similar sets share one.  Each task gives it at the first place where it meets the set, and
-    again where it meets the set at an earlier one; it is NULL for sets so small that only equal ones are similar.
+    again where it meets the set at an earlier one; it is empty for sets so small that only equal ones are similar.
     Each word flips one of the 64 bits of ``parity``, so sets differ in at least as many words as bits.
     Words outside the table of frequent words come first, by hash; any one order of all words gives the
     same result, rarity makes it fast.
@@ -60,49 +72,53 @@ def line_sets(docs: DataFrame, similarity: Fraction = SIMILARITY, max_words: int
         words, counts = shared.value
         rank, memo, known = np.argsort(np.argsort(counts)) + 1, {}, {}
         # Up to a similarity of one half, sets may be similar by one common word alone.
-        hot = (int((counts <= hot_count).sum()) + 1) << 44 if 2 * similarity > 1 else 2 ** 64
+        hot = np.uint64((int((counts <= hot_count).sum()) + 1) << 44 if 2 * similarity > 1 else 2 ** 64 - 1)
         for batch in small_batches(batches, 300):
-            rows, prefixes, tokens_of = [], [], []
-            for row, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), text_bytes(batch.column(2)))):
-                split = [line.split() for line in text.lower().split(b"\n")]
-                new = list(set().union(*split).difference(memo))
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))
-                at, frequent = find(words, hashes.view(np.int64))
-                # Rarity above, hash below: sorting these numbers orders words by rarity.
-                place = np.where(frequent, rank[at] if len(rank) else 0, 0).astype(np.uint64)
-                memo.update(zip(new, ((place << np.uint64(44)) | (hashes >> np.uint64(20))).tolist()))
-                for number, line in enumerate(split):
-                    if line:
-                        tokens = sorted(set(map(memo.__getitem__, line)))
-                        data, size = array("Q", tokens).tobytes(), len(tokens)
-                        name = xxhash.xxh64_intdigest(data)
-                        alone = size * (similarity.denominator - similarity.numerator) < similarity.numerator
-                        if alone or name in known and known[name] <= (doc, number):
-                            prefixes.append(None)
-                        else:
-                            known[name] = doc, number
-                            length = size - -(-size * similarity.numerator // similarity.denominator) + 1
-                            prefixes.append(array("Q", prefix_keys(tokens, length, hot)))
-                            tokens_of.append(data)
-                        rows.append((row, number, name, size))
-                if len(memo) > 500_000:
-                    memo.clear()
-                if len(known) > 1_000_000:
-                    known.clear()
-            if rows:
-                row, number, name, size = map(np.array, zip(*rows))
-                given = np.array([p is not None for p in prefixes])
-                parity = np.zeros(len(rows), np.uint64)
-                if tokens_of:
-                    bits = np.uint64(1) << (np.frombuffer(b"".join(tokens_of), np.uint64) & np.uint64(63))
-                    parity[given] = np.bitwise_xor.reduceat(bits, np.cumsum(size[given]) - size[given])
-                ends = np.cumsum([len(p or ()) for p in prefixes])
-                keys = np.frombuffer(b"".join(p.tobytes() for p in prefixes if p), np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number, pa.int32()),
-                     pa.array(name.astype(np.uint64).view(np.int64)), pa.array(size, pa.int32()), pa.array(parity.view(np.int64)),
-                     lists], ["id", "print", "line", "set", "size", "parity", "prefix"])
+            tokens, lengths, row, number = [], [], [], []
+            for at, text in enumerate(text_bytes(batch.column(2))):
+                for line_number, line in enumerate(text.lower().split(b"\n")):
+                    if split := line.split():
+                        tokens += split
+                        lengths.append(len(split))
+                        row.append(at)
+                        number.append(line_number)
+            if not tokens:
+                continue
+            new = list(set(tokens).difference(memo))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))
+            at, frequent = find(words, hashes.view(np.int64))
+            # Rarity above, hash below: sorting these numbers orders words by rarity.
+            rarity = np.where(frequent, rank[at] if len(rank) else 0, 0).astype(np.uint64)
+            memo.update(zip(new, ((rarity << np.uint64(44)) | (hashes >> np.uint64(20))).tolist()))
+            codes = np.fromiter(map(memo.__getitem__, tokens), np.uint64, len(tokens))
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            codes = codes[np.lexsort((codes, owner))]
+            fresh = np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))
+            codes, owner = codes[fresh], owner[fresh]
+            size = np.bincount(owner)
+            start = np.cumsum(size) - size
+            name = np.add.reduceat(_mixed(codes), start).view(np.int64)
+            given = size * (similarity.denominator - similarity.numerator) >= similarity.numerator
+            ids = batch.column(0).to_pylist()
+            for line in np.flatnonzero(given).tolist():
+                this, place = int(name[line]), (ids[row[line]], number[line])
+                if this in known and known[this] <= place:
+                    given[line] = False
+                else:
+                    known[this] = place
+            parity = np.where(given, np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), start), np.uint64(0))
+            length = np.where(given, size - -(-size * similarity.numerator // similarity.denominator) + 1, 0)
+            keys, owners = prefix_keys(codes, owner, np.arange(len(codes)) - start[owner], length, hot)
+            ends = np.cumsum(np.bincount(owners, minlength=len(size)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number, pa.int32()),
+                 pa.array(name), pa.array(size, pa.int32()), pa.array(parity.view(np.int64)), lists],
+                ["id", "print", "line", "set", "size", "parity", "prefix"])
+            if len(memo) > 500_000:
+                memo.clear()
+            if len(known) > 1_000_000:
+                known.clear()
 
     return docs.select("id", "print", "text").mapInArrow(run, LINE)
 
@@ -112,7 +128,8 @@ def _candidates(similarity: Fraction, every: bool):
 
     Pairs (set, other), ``other`` the earlier one, pass the length filter, the positional one (the words
     from the shared one on must suffice) and the parity one.  With ``every``, all pairs whose ``set`` is open are
-    given; else for each set the pair with the earliest other one, and in ``more`` whether there were others.
+    given; else for each set the pairs with the earliest other one and with the ``FIRST_OTHERS`` of nearest size, and in
+    ``more`` whether there were others.
     Memory holds only sets of one key whose sizes still allow a match.
     """
     top, bottom = similarity.numerator, similarity.denominator
@@ -123,7 +140,7 @@ def _candidates(similarity: Fraction, every: bool):
         turn[np.lexsort((name, line, doc))] = np.arange(len(key))
         lead, met = np.full(len(key), len(key)), np.zeros(len(key), np.int64)
         left = size - (key & 255)
-        word, right, step = key >> 8, np.arange(old, len(key)), 1
+        word, right, step, nearest = key >> 8, np.arange(old, len(key)), 1, []
         while True:
             right = right[right >= step]
             near = (word[right - step] == word[right]) & (size[right - step] * bottom >= size[right] * top)
@@ -144,12 +161,16 @@ def _candidates(similarity: Fraction, every: bool):
                         yield name[later[kept]], name[earlier[kept]], np.zeros(kept.sum(), bool)
                 else:
                     lead[later] = np.minimum(lead[later], turn[earlier])
+                    first = met[later] < FIRST_OTHERS
+                    nearest.append((later[first], earlier[first]))
                     met[later] += 1
             step += 1
         found = np.flatnonzero(met)
         if len(found):
-            by_turn = np.argsort(turn)
-            yield name[found], name[by_turn[lead[found]]], met[found] > 1
+            # Beyond the nearest ones, the earliest other one is given too.
+            far = found[met[found] > FIRST_OTHERS]
+            later, earlier = map(np.concatenate, zip(*nearest, (far, np.argsort(turn)[lead[far]])))
+            yield name[later], name[earlier], met[later] > FIRST_OTHERS
 
     def run(batches):
         kept, waiting = None, []
@@ -213,8 +234,8 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: F
 def later_sets(lines: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
     """The sets that are similar to another set which begins at an earlier place.
 
-    Each set is first compared with the earliest candidate under each of its keys, which settles the many variants
-    of a line that is copied a lot; only sets that are still open and had more candidates are compared with all.
+    Each set is first compared with a few candidates under each of its keys, the earliest among them, which settles the
+    many variants of a line that is copied a lot; only sets that are still open and had more candidates are compared with all.
     """
     sets = lines.filter(F.size("prefix") > 0)
     keys = sets.select(F.explode("prefix").alias("key"), "set", "size", "id", "line", "parity")

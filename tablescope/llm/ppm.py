@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,7 +176,7 @@ def word_counts(texts: DataFrame, least: int = 1) -> DataFrame:
     With ``least`` above 1, a task leaves out words it has seen less often: close counts of frequent words.
     """
     def run(batches):
-        counts: dict[bytes, int] = {}
+        counts: Counter[bytes] = Counter()
 
         def rows():
             kept = [w for w, n in counts.items() if n >= least]
@@ -184,8 +185,7 @@ def word_counts(texts: DataFrame, least: int = 1) -> DataFrame:
 
         for batch in small_batches(batches, 1000):
             for text in text_bytes(batch.column(0)):
-                for word in text.lower().split():
-                    counts[word] = counts.get(word, 0) + 1
+                counts.update(text.lower().split())
             if len(counts) > 500_000:
                 yield rows()
                 counts.clear()
