@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.patterns import association_rules
-from tablescope.session import checkpoint_root
+from tablescope.session import checkpoint_root, work_path
 
 
 def implied_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -35,5 +35,12 @@ def implied_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 def recommend(baskets: DataFrame, min_support: float = 0.2, min_confidence: float = 0.5) -> DataFrame:
     """``baskets`` (with distinct ``items``) and a column ``recommended``: the items that rules of this support and
     confidence, mined from the same baskets, imply and the basket lacks, sorted; empty if there is none."""
-    implied = implied_items(baskets, association_rules(baskets.select("items"), min_support, min_confidence))
-    return baskets.withColumn("~sorted", F.array_sort("items")).join(implied.withColumnRenamed("items", "~sorted"), "~sorted").drop("~sorted")
+    rules = association_rules(baskets.select("items"), min_support, min_confidence).checkpoint()
+    # Only items that rules speak of matter, so few different baskets are left to compare, however many there are.
+    used = rules.agg(F.array_distinct(F.flatten(F.collect_list(F.concat("antecedent", "consequent")))).alias("~used"))
+    cut = baskets.crossJoin(F.broadcast(used)).withColumn("~cut", F.array_sort(F.array_intersect("items", "~used"))).drop("~used")
+    implied = implied_items(cut.select(F.col("~cut").alias("items")), rules).withColumnRenamed("items", "~cut")
+    # Read back from files, its size is known before the join, and the baskets need no shuffle while it is small.
+    path = work_path(baskets.sparkSession, "implied-items")
+    implied.write.parquet(path)
+    return cut.join(baskets.sparkSession.read.schema(implied.schema).parquet(path), "~cut").drop("~cut")

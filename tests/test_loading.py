@@ -142,3 +142,12 @@ def test_recommended_items(spark, sf):
                  and 2 * n >= counts[tuple(i for i in s if i != y)]]
         want = Counter((i, tuple(sorted({y for x, y in rules if y not in b and x <= set(b)}))) for i, b in baskets)
         assert rules and Counter((r.sample_id, tuple(r.recommended)) for r in found.collect()) == want
+
+
+def test_baskets_are_not_shuffled_for_their_recommendations(spark, capsys):
+    rows = [(i, ["a", "b", f"rare {i}"] if i % 3 else ["a", f"rare {i}"]) for i in range(60)]
+    found = recommendations.recommend(spark.createDataFrame(rows, "sample_id long, items array<string>"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.sample_id: r.recommended for r in found.collect()} == {i: [] if i % 3 else ["b"] for i, _ in rows}
